@@ -36,8 +36,10 @@ def jaro(a: str, b: str) -> float:
     if m == 0:
         return 0.0
     matched_b = [b[j] for j in range(lb) if used_b[j]]
-    half_transpositions = sum(1 for x, y in zip(matched_a, matched_b) if x != y) / 2.0
-    return (m / la + m / lb + (m - half_transpositions) / m) / 3.0
+    # transpositions: half the out-of-order matches, in whole numbers (as in
+    # Winkler's reference implementation)
+    transpositions = sum(1 for x, y in zip(matched_a, matched_b) if x != y) // 2
+    return (m / la + m / lb + (m - transpositions) / m) / 3.0
 
 
 @lru_cache(maxsize=200_000)

@@ -59,13 +59,21 @@ def prior_weight(prior: float) -> float:
 
 
 def field_weight(model: Model, field: str) -> Column:
-    """log2(m/u) of the pair's level for ``field``; 0 for level -1 or unknown."""
+    """log2(m/u) of the pair's level for ``field``; 0 for level -1 or unknown.
+
+    A lookup in a literal array indexed by the level: the level expression is
+    referenced once, so generated code stays small even when Catalyst inlines
+    the comparison into a filter on the probability.
+    """
     level = F.col(FIELD_LEVEL[field])
-    expr = None
-    for lv, (m, u) in sorted(model.params.get(field, {}).items()):
-        w = F.lit(math.log2(m / u))
-        expr = F.when(level == lv, w) if expr is None else expr.when(level == lv, w)
-    return F.lit(0.0) if expr is None else expr.otherwise(F.lit(0.0))
+    params = model.params.get(field, {})
+    if not params:
+        return F.lit(0.0)
+    top = max(params)
+    weights = [0.0] + [math.log2(params[lv][0] / params[lv][1]) if lv in params else 0.0
+                       for lv in range(top + 1)]
+    table = F.array(*[F.lit(w) for w in weights])
+    return F.coalesce(F.try_element_at(table, (level + 2).cast("int")), F.lit(0.0))
 
 
 def probability(weight: Column) -> Column:

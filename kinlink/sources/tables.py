@@ -22,14 +22,14 @@ def _fs(spark: SparkSession, path: str):
     return jvm, fs, hpath
 
 
-def _write_text(spark: SparkSession, path: str, text: str) -> None:
+def write_text(spark: SparkSession, path: str, text: str) -> None:
     jvm, fs, hpath = _fs(spark, path)
     out = fs.create(hpath, True)
     out.write(bytearray(text.encode("utf-8")))
     out.close()
 
 
-def _read_text(spark: SparkSession, path: str) -> str | None:
+def read_text(spark: SparkSession, path: str) -> str | None:
     jvm, fs, hpath = _fs(spark, path)
     if not fs.exists(hpath):
         return None
@@ -42,17 +42,25 @@ def _read_text(spark: SparkSession, path: str) -> str | None:
 
 def current_version(spark: SparkSession, table_path: str) -> str | None:
     """Folder of the live version of a table, or None when never written."""
-    name = _read_text(spark, f"{table_path}/_CURRENT")
+    name = read_text(spark, f"{table_path}/_CURRENT")
     return f"{table_path}/{name}" if name else None
 
 
-def write_table(df: DataFrame, table_path: str, fmt: str = "parquet") -> str:
-    """Write ``df`` as a new version of the table and make it current atomically."""
+def write_table(df: DataFrame, table_path: str, fmt: str = "parquet",
+                options: dict | None = None, partition_by: list[str] | None = None) -> str:
+    """Write ``df`` as a new version of the table and make it current atomically.
+
+    Returns the folder of the new version.  Nothing is deleted: the previous
+    version stays in place for readers that still hold it.
+    """
     spark = df.sparkSession
     version = f"v-{uuid.uuid4().hex}"
-    df.write.format(fmt).save(f"{table_path}/{version}")
+    writer = df.write.format(fmt).options(**(options or {}))
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.save(f"{table_path}/{version}")
     tmp = f"{table_path}/_CURRENT.{uuid.uuid4().hex}.tmp"
-    _write_text(spark, tmp, version)
+    write_text(spark, tmp, version)
     jvm, fs, _ = _fs(spark, table_path)
     target = jvm.org.apache.hadoop.fs.Path(f"{table_path}/_CURRENT")
     src = jvm.org.apache.hadoop.fs.Path(tmp)
