@@ -1,22 +1,31 @@
 """Jaro-Winkler string similarity.
 
-Spark has Levenshtein and Soundex built in but no Jaro-Winkler, so this is a
-small per-value helper run inside an Arrow-batched pandas UDF.  Repeated
-value pairs (common in candidate pairs: the same names meet many times) are
-answered from a per-worker cache.
+Spark has Levenshtein and Soundex built in but no Jaro-Winkler, so it runs
+inside an Arrow-batched pandas UDF.  The batch version is vectorised with
+numpy across the rows of a batch: strings become fixed-width code-point
+matrices, and the greedy matching loop runs over character positions (a few
+dozen steps) instead of over rows, so a batch of thousands of pairs costs a
+few dozen array operations.
+
+Definition (over Unicode code points, case-sensitive): matching window
+max(0, floor(max(|a|, |b|) / 2) - 1); each character of ``a`` matches the
+first unmatched equal character of ``b`` inside the window; t = half the
+matched characters that are out of order, in whole numbers;
+Jaro = (m/|a| + m/|b| + (m - t)/m) / 3 (0 when m = 0); the Winkler prefix
+bonus l x 0.1 x (1 - Jaro) with l = common prefix up to 4 applies only when
+Jaro >= 0.7.  Equal strings score 1.
 """
 
 from __future__ import annotations
 
-from functools import lru_cache
-
+import numpy as np
 import pandas as pd
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import DoubleType
 
 
 def jaro(a: str, b: str) -> float:
-    """Jaro similarity over code points (0 when nothing matches)."""
+    """Jaro similarity of two strings (scalar reference version)."""
     if a == b:
         return 1.0 if a else 0.0
     la, lb = len(a), len(b)
@@ -26,8 +35,7 @@ def jaro(a: str, b: str) -> float:
     used_b = [False] * lb
     matched_a = []
     for i, ch in enumerate(a):
-        lo, hi = max(0, i - window), min(lb, i + window + 1)
-        for j in range(lo, hi):
+        for j in range(max(0, i - window), min(lb, i + window + 1)):
             if not used_b[j] and b[j] == ch:
                 used_b[j] = True
                 matched_a.append(ch)
@@ -36,16 +44,12 @@ def jaro(a: str, b: str) -> float:
     if m == 0:
         return 0.0
     matched_b = [b[j] for j in range(lb) if used_b[j]]
-    # transpositions: half the out-of-order matches, in whole numbers (as in
-    # Winkler's reference implementation)
     transpositions = sum(1 for x, y in zip(matched_a, matched_b) if x != y) // 2
     return (m / la + m / lb + (m - transpositions) / m) / 3.0
 
 
-@lru_cache(maxsize=200_000)
 def jaro_winkler(a: str, b: str) -> float:
-    """Jaro-Winkler: prefix bonus 0.1 per common leading character (up to 4),
-    applied only when the Jaro similarity is at least 0.7."""
+    """Jaro-Winkler similarity of two strings (scalar reference version)."""
     if a == b:
         return 1.0
     j = jaro(a, b)
@@ -59,9 +63,85 @@ def jaro_winkler(a: str, b: str) -> float:
     return j + prefix * 0.1 * (1.0 - j)
 
 
+def _codes(values: list[str], width: int) -> tuple[np.ndarray, np.ndarray]:
+    """(n x width) code-point matrix padded with -1, and lengths."""
+    n = len(values)
+    out = np.full((n, max(width, 1)), -1, dtype=np.int32)
+    lengths = np.zeros(n, dtype=np.int64)
+    for r, v in enumerate(values):
+        cps = np.frombuffer(v.encode("utf-32-le"), dtype=np.int32)
+        out[r, :len(cps)] = cps
+        lengths[r] = len(cps)
+    return out, lengths
+
+
+def _jaro_winkler_block(a: list[str], b: list[str]) -> np.ndarray:
+    n = len(a)
+    A, la = _codes(a, max(len(x) for x in a))
+    B, lb = _codes(b, max(len(x) for x in b))
+    wa, wb = A.shape[1], B.shape[1]
+    window = np.maximum(0, np.maximum(la, lb) // 2 - 1)
+    used_b = np.zeros((n, wb), dtype=bool)
+    matched_a = np.zeros((n, wa), dtype=bool)
+    cols = np.arange(wb)[None, :]
+    rows = np.arange(n)
+    in_window_lo = cols - window[:, None]     # column j usable for i when j - w <= i
+    in_window_hi = cols + window[:, None]     # and i <= j + w
+    free_b = cols < lb[:, None]               # padding never matches
+    for i in range(wa):
+        candidates = ((B == A[:, i:i + 1]) & free_b & (in_window_lo <= i) & (in_window_hi >= i)
+                      & (i < la)[:, None])
+        has = candidates.any(axis=1)
+        if not has.any():
+            continue
+        first = candidates.argmax(axis=1)
+        used_b[rows[has], first[has]] = True
+        free_b[rows[has], first[has]] = False
+        matched_a[has, i] = True
+    m = matched_a.sum(axis=1)
+    # k-th matched character of a against the k-th matched character of b
+    width = max(wa, wb)
+    seq_a = np.full((n, width), -2, dtype=np.int32)
+    seq_b = np.full((n, width), -3, dtype=np.int32)
+    ra, ca = np.nonzero(matched_a)
+    seq_a[ra, np.cumsum(matched_a, axis=1)[ra, ca] - 1] = A[ra, ca]
+    rb, cb = np.nonzero(used_b)
+    seq_b[rb, np.cumsum(used_b, axis=1)[rb, cb] - 1] = B[rb, cb]
+    in_m = np.arange(width)[None, :] < m[:, None]
+    transpositions = ((seq_a != seq_b) & in_m).sum(axis=1) // 2
+    j = np.where(m > 0, (m / np.maximum(la, 1) + m / np.maximum(lb, 1)
+                         + (m - transpositions) / np.maximum(m, 1)) / 3.0, 0.0)
+    p = min(4, wa, wb)
+    same = (A[:, :p] == B[:, :p]) & (A[:, :p] >= 0)
+    prefix = np.cumprod(same, axis=1).sum(axis=1)
+    jw = np.where(j >= 0.7, j + prefix * 0.1 * (1.0 - j), j)
+    equal = np.fromiter((x == y for x, y in zip(a, b)), dtype=bool, count=n)
+    return np.where(equal, 1.0, jw)
+
+
+def jaro_winkler_batch(a: list[str], b: list[str], block: int = 2048) -> np.ndarray:
+    """Vectorised Jaro-Winkler of equal-length lists of non-null strings.
+
+    Rows are ordered by length and processed in blocks, so short strings are
+    not padded to the width of the longest string in the batch.
+    """
+    n = len(a)
+    out = np.zeros(n)
+    if n == 0:
+        return out
+    order = np.argsort(np.fromiter((max(len(x), len(y)) for x, y in zip(a, b)), dtype=np.int64, count=n),
+                       kind="stable")
+    for start in range(0, n, block):
+        idx = order[start:start + block]
+        out[idx] = _jaro_winkler_block([a[k] for k in idx], [b[k] for k in idx])
+    return out
+
+
 @pandas_udf(DoubleType())
 def jaro_winkler_udf(a: pd.Series, b: pd.Series) -> pd.Series:
     """Column-wise Jaro-Winkler; null when either side is null."""
-    out = [jaro_winkler(x, y) if isinstance(x, str) and isinstance(y, str) else None
-           for x, y in zip(a, b)]
+    ok = a.notna().to_numpy() & b.notna().to_numpy()
+    out = np.full(len(a), np.nan)
+    if ok.any():
+        out[ok] = jaro_winkler_batch(a[ok].tolist(), b[ok].tolist())
     return pd.Series(out, dtype="float64")

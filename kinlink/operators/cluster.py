@@ -44,18 +44,31 @@ def _symmetric(directed: DataFrame) -> DataFrame:
     return directed.union(directed.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
 
 
+def _fingerprint(adj: DataFrame) -> tuple:
+    """Edge count and an order-free 64-bit hash sum of the edge set."""
+    row = adj.agg(F.count(F.lit(1)).alias("n"),
+                  F.sum(F.xxhash64("a", "b").cast("decimal(38,0)")).alias("h")).first()
+    return row["n"], row["h"]
+
+
 def component_labels(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     """(node, label) for every node that has an edge: label = smallest node id
-    of its component.  ``edges`` has columns id_l, id_r."""
+    of its component.  ``edges`` has columns id_l, id_r.
+
+    Converged when a full large-star + small-star round leaves the edge set
+    unchanged, tested by comparing the count and hash sum of the materialised
+    edge sets (one scan each, no join).
+    """
     adj = cut_lineage(_undirected(edges))
+    before = _fingerprint(adj)
     for _ in range(max_rounds):
         after_large = cut_lineage(_symmetric(_large_star(adj)))
         after_small = cut_lineage(_symmetric(_small_star(after_large)))
-        changed = after_small.join(adj, ["a", "b"], "left_anti").limit(1).count()
-        changed += adj.join(after_small, ["a", "b"], "left_anti").limit(1).count()
+        after = _fingerprint(after_small)
         adj = after_small
-        if changed == 0:
+        if after == before:
             break
+        before = after
     else:
         raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
     # converged: every component is a star around its smallest node

@@ -4,8 +4,11 @@ Levels grow with agreement; -1 means a side is missing and carries no
 evidence.  All comparisons are Spark expressions except Jaro-Winkler
 (an Arrow-batched pandas UDF, see ``kinlink.functions.similarity``).
 
-The pair table is joined to the identity columns of both records once; all
-seven levels are computed in one projection over that wide row.
+Work that depends on one record only (parsing a date, splitting an e-mail,
+cutting a postcode into sector, district and area) is done once per record
+in ``comparison_pool``, before pairing; per pair only comparisons remain.
+The pair table is joined to that pool once per side, and all seven levels
+are computed in one projection over the wide row.
 """
 
 from __future__ import annotations
@@ -33,38 +36,46 @@ def _missing(c: Column) -> Column:
     return c.isNull() | (c == "")
 
 
+def _jw_if_needed(a: Column, b: Column, needed: Column) -> Column:
+    """Jaro-Winkler only on rows that need it: the UDF receives nulls (and
+    skips them without work) where an earlier level has already decided."""
+    return jaro_winkler_udf(F.when(needed, a), F.when(needed, b))
+
+
 def name_level(a: Column, b: Column) -> Column:
     """4 equal; 3/2/1 for Jaro-Winkler >= .92/.88/.70; else 0; -1 missing."""
-    jw = jaro_winkler_udf(a, b)
+    jw = _jw_if_needed(a, b, a != b)
     return (F.when(_missing(a) | _missing(b), -1).when(a == b, 4).when(jw >= 0.92, 3)
             .when(jw >= 0.88, 2).when(jw >= 0.70, 1).otherwise(0))
 
 
-def dob_level(a: Column, b: Column) -> Column:
-    """5 equal; 4 day/month swap; 3/2/1 within 31/366/3653 days; else 0."""
-    da, sa = dob_columns(a)
-    db, sb = dob_columns(b)
+def dob_level(da: Column, sa: Column, db: Column, sb: Column) -> Column:
+    """5 equal; 4 day/month swap; 3/2/1 within 31/366/3653 days; else 0.
+
+    Takes the parsed dates and their swapped forms of both sides."""
     gap = F.abs(F.datediff(da, db))
     return (F.when(da.isNull() | db.isNull(), -1).when(da == db, 5)
             .when((da == sb) | (db == sa), 4)
             .when(gap <= 31, 3).when(gap <= 366, 2).when(gap <= 3653, 1).otherwise(0))
 
 
-def _local(e: Column) -> Column:
+def email_local(e: Column) -> Column:
+    """Text before the first '@' (the whole value without one)."""
     return F.substring_index(e, "@", 1)
 
 
-def _domain(e: Column) -> Column:
+def email_domain(e: Column) -> Column:
+    """Text after the first '@' (empty without one)."""
     return F.when(F.instr(e, "@") > 0, F.substr(e, F.instr(e, "@") + 1)).otherwise(F.lit(""))
 
 
-def email_level(a: Column, b: Column) -> Column:
+def email_level(a: Column, b: Column, la: Column, lb: Column, da: Column, db: Column) -> Column:
     """5 equal; 4 local parts equal; 3 whole JW >= .88; 2 local JW >= .88;
     1 same non-empty domain; else 0."""
-    la, lb = _local(a), _local(b)
-    da, db = _domain(a), _domain(b)
+    differ = (a != b) & (la != lb)
     return (F.when(_missing(a) | _missing(b), -1).when(a == b, 5).when(la == lb, 4)
-            .when(jaro_winkler_udf(a, b) >= 0.88, 3).when(jaro_winkler_udf(la, lb) >= 0.88, 2)
+            .when(_jw_if_needed(a, b, differ) >= 0.88, 3)
+            .when(_jw_if_needed(la, lb, differ) >= 0.88, 2)
             .when((da == db) & (da != ""), 1).otherwise(0))
 
 
@@ -76,7 +87,7 @@ def phone_level(a: Column, b: Column) -> Column:
 
 
 def address_level(a: Column, b: Column) -> Column:
-    """4 equal; 3/2/1 for Levenshtein <= 2/5/10; else 0."""
+    """4 equal; 3/2/1 for Levenshtein <= 2/5/10; else 0 (whole values compared)."""
     d = F.levenshtein(a, b, 10)
     return (F.when(_missing(a) | _missing(b), -1).when(a == b, 4)
             .when((d >= 0) & (d <= 2), 3).when((d >= 0) & (d <= 5), 2)
@@ -92,34 +103,59 @@ def _drop_last(s: Column, k: int) -> Column:
     return F.substring(s, 1, F.greatest(F.length(s) - k, F.lit(0)))
 
 
-def postcode_level(a: Column, b: Column) -> Column:
+def postcode_level(sa: Column, sb: Column, seca: Column, secb: Column, dista: Column, distb: Column,
+                   area_a: Column, area_b: Column) -> Column:
     """4 full; 3 sector; 2 district; 1 area (leading letters); else 0."""
-    sa, sb = postcode_key(a), postcode_key(b)
-    area_a = F.regexp_extract(sa, "^[A-Za-z]+", 0)
-    area_b = F.regexp_extract(sb, "^[A-Za-z]+", 0)
-    da, db = _drop_last(sa, 3), _drop_last(sb, 3)
     return (F.when(_missing(sa) | _missing(sb), -1).when(sa == sb, 4)
-            .when(_drop_last(sa, 2) == _drop_last(sb, 2), 3)
-            .when((da == db) & (da != ""), 2)
+            .when(seca == secb, 3)
+            .when((dista == distb) & (dista != ""), 2)
             .when((area_a == area_b) & (area_a != ""), 1).otherwise(0))
 
 
-COMPARATORS = {
-    "first_name": name_level, "last_name": name_level, "date_of_birth": dob_level,
-    "email": email_level, "phone": phone_level, "address": address_level, "postcode": postcode_level,
-}
+def comparison_pool(records: DataFrame, fields: list[str] = FIELDS) -> DataFrame:
+    """Identity fields plus the per-record derived columns the comparisons use."""
+    cols = [F.col("source_record_id")] + [F.col(f) for f in fields]
+    if "date_of_birth" in fields:
+        d, s = dob_columns(F.col("date_of_birth"))
+        cols += [d.alias("_dob"), s.alias("_dob_swapped")]
+    if "email" in fields:
+        cols += [email_local(F.col("email")).alias("_email_local"),
+                 email_domain(F.col("email")).alias("_email_domain")]
+    if "postcode" in fields:
+        pc = postcode_key(F.col("postcode"))
+        cols += [pc.alias("_pc"), _drop_last(pc, 2).alias("_pc_sector"), _drop_last(pc, 3).alias("_pc_district"),
+                 F.regexp_extract(pc, "^[A-Za-z]+", 0).alias("_pc_area")]
+    return records.select(*cols)
 
 
 def with_sides(pairs: DataFrame, records: DataFrame, fields: list[str] = FIELDS) -> DataFrame:
-    """Attach the raw fields of both records of each pair as ``<f>_l`` / ``<f>_r``."""
-    pool = records.select("source_record_id", *fields)
-    left = pool.select(F.col("source_record_id").alias("id_l"), *[F.col(f).alias(f"{f}_l") for f in fields])
-    right = pool.select(F.col("source_record_id").alias("id_r"), *[F.col(f).alias(f"{f}_r") for f in fields])
+    """Attach the fields (and derived columns) of both records of each pair
+    as ``<column>_l`` / ``<column>_r``."""
+    pool = comparison_pool(records, fields)
+    names = [c for c in pool.columns if c != "source_record_id"]
+    left = pool.select(F.col("source_record_id").alias("id_l"), *[F.col(c).alias(f"{c}_l") for c in names])
+    right = pool.select(F.col("source_record_id").alias("id_r"), *[F.col(c).alias(f"{c}_r") for c in names])
     return pairs.join(left, "id_l").join(right, "id_r")
 
 
 def level_column(field: str) -> Column:
-    return COMPARATORS[field](F.col(f"{field}_l"), F.col(f"{field}_r"))
+    """Comparison level of ``field`` on a row built by ``with_sides``."""
+    def both(c: str) -> list[Column]:
+        return [F.col(f"{c}_l"), F.col(f"{c}_r")]
+
+    if field in ("first_name", "last_name"):
+        return name_level(*both(field))
+    if field == "date_of_birth":
+        return dob_level(F.col("_dob_l"), F.col("_dob_swapped_l"), F.col("_dob_r"), F.col("_dob_swapped_r"))
+    if field == "email":
+        return email_level(*both("email"), *both("_email_local"), *both("_email_domain"))
+    if field == "phone":
+        return phone_level(*both("phone"))
+    if field == "address":
+        return address_level(*both("address"))
+    if field == "postcode":
+        return postcode_level(*both("_pc"), *both("_pc_sector"), *both("_pc_district"), *both("_pc_area"))
+    raise ValueError(f"unknown field {field}")
 
 
 def comparison_level(pairs: DataFrame, records: DataFrame, field: str) -> DataFrame:

@@ -16,16 +16,23 @@ from pyspark.sql import functions as F
 from kinlink.functions import standardise as std
 from kinlink.operators import blocking, compare, dashboard, model, quality, walkthrough
 from kinlink.plans.linkage import LINK_FIELDS, link_records as run_linkage
+from kinlink.session import cut_lineage
 from kinlink.sources import feeds
 
 
 def records(spark: SparkSession, base_dir: str) -> DataFrame:
-    return feeds.load_records(spark, base_dir)
+    """The records table R, materialised once in the shared checkpoint folder.
+
+    Every downstream job reads R several times (blocking rules, both sides of
+    each pair, profiles); a stored table is read with column pruning instead
+    of re-running the feed deduplication for every use.
+    """
+    return cut_lineage(feeds.load_records(spark, base_dir))
 
 
 def ingest_records(spark: SparkSession, base_dir: str) -> DataFrame:
     """Current version of every source record with a known record type."""
-    return records(spark, base_dir)
+    return feeds.load_records(spark, base_dir)
 
 
 def linkage_pool(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -184,8 +191,7 @@ def pattern_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 def em_train(spark: SparkSession, base_dir: str) -> DataFrame:
     """Trained model parameters (field, level, m, u, prior)."""
     from kinlink.plans.linkage import train_model
-    from kinlink.session import cut_lineage
-    r = cut_lineage(records(spark, base_dir).select(*LINK_FIELDS))
+    r = records(spark, base_dir).select(*LINK_FIELDS)
     return train_model(r).to_df(spark)
 
 

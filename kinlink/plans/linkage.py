@@ -14,6 +14,9 @@ executor never forces recomputation of earlier stages):
 
 from __future__ import annotations
 
+import logging
+import time
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -23,6 +26,16 @@ from kinlink.operators import blocking, cluster, compare, model
 from kinlink.operators.quality import linkage_summary
 from kinlink.session import cut_lineage
 
+log = logging.getLogger(__name__)
+
+
+@contextmanager
+def _stage(name: str):
+    start = time.time()
+    yield
+    log.info("linkage stage %s took %.1fs", name, time.time() - start)
+
+
 LINK_FIELDS = ["source_record_id", "first_name", "last_name", "date_of_birth", "email", "phone",
                "address", "postcode"]
 
@@ -37,17 +50,21 @@ class LinkageResult:
 
 def train_model(pool: DataFrame, cap: int = 2_000_000, seed: int = 42) -> model.Model:
     """Prior, u and m for ``pool`` (the linkage pool of all records)."""
-    n = pool.count()
-    prior_row = model.prior_estimate(n, blocking.deterministic_pairs(pool)).first()
-    prior = prior_row["prior"]
-    if prior is None or prior <= 0.0:
-        prior = 1.0 / max(n, 2)
-    prior = min(prior, 0.5)
-    sample = blocking.random_pair_sample(pool, cap=cap, seed=seed)
-    u_table = model.u_estimate(compare.comparison_vectors(sample, pool))
-    training = compare.comparison_vectors(blocking.training_pairs(pool), pool)
-    patterns = cut_lineage(model.pattern_counts(training))
-    return model.em_train(patterns, u_table, prior)
+    with _stage("prior"):
+        n = pool.count()
+        prior_row = model.prior_estimate(n, blocking.deterministic_pairs(pool)).first()
+        prior = prior_row["prior"]
+        if prior is None or prior <= 0.0:
+            prior = 1.0 / max(n, 2)
+        prior = min(prior, 0.5)
+    with _stage("u"):
+        sample = blocking.random_pair_sample(pool, cap=cap, seed=seed)
+        u_table = cut_lineage(model.u_estimate(compare.comparison_vectors(sample, pool)))
+    with _stage("patterns"):
+        training = compare.comparison_vectors(blocking.training_pairs(pool), pool)
+        patterns = cut_lineage(model.pattern_counts(training))
+    with _stage("em"):
+        return model.em_train(patterns, u_table, prior)
 
 
 def resolve(pool: DataFrame, predictions: DataFrame, threshold: float = 0.75) -> DataFrame:
@@ -64,10 +81,12 @@ def link_records(records: DataFrame, given_model: model.Model | None = None,
     and run summary under ``output_dir`` (each replaced)."""
     pool = cut_lineage(records.select(*LINK_FIELDS))
     trained = given_model or train_model(pool)
-    vectors = compare.comparison_vectors(blocking.candidate_pairs(pool), pool)
-    scored = model.score_pairs(vectors, trained)
-    preds = cut_lineage(model.predictions(scored))
-    clusters = cut_lineage(resolve(pool, preds, threshold))
+    with _stage("score"):
+        vectors = compare.comparison_vectors(blocking.candidate_pairs(pool), pool)
+        scored = model.score_pairs(vectors, trained)
+        preds = cut_lineage(model.predictions(scored))
+    with _stage("cluster"):
+        clusters = cut_lineage(resolve(pool, preds, threshold))
     summary = linkage_summary(clusters)
     if output_dir:
         from kinlink.sources.tables import write_table
