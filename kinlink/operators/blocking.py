@@ -217,8 +217,8 @@ def random_pair_sample(records: DataFrame, cap: int = 2_000_000, seed: int = 42)
         return spark.createDataFrame([], "id_l string, id_r string")
     if total <= 2 * cap:
         i = spark.range(n).select(F.col("id").alias("i"))
-        pairs = i.select("i", F.explode(F.sequence(F.col("i") + 1, F.lit(n - 1))).alias("k")) \
-            .filter(F.col("k") < n)
+        pairs = (i.filter(F.col("i") < n - 1)
+                 .select("i", F.explode(F.sequence(F.col("i") + 1, F.lit(n - 1))).alias("k")))
         if total > cap:
             u = (F.pmod(F.xxhash64(F.lit(seed), "i", "k"), F.lit(1 << 30)) / F.lit(float(1 << 30)))
             pairs = pairs.filter(u < F.lit(cap / total))
