@@ -20,6 +20,8 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kinlink.session import cut_lineage
+
 # Blocks larger than this are split across salt buckets.
 SALT_ROWS = 2000
 
@@ -58,19 +60,33 @@ def keyed(records: DataFrame, parts: list[str]) -> DataFrame:
     return out
 
 
-def _salted_self_join(keys: DataFrame, width: int) -> DataFrame:
+def _key_string(width: int) -> Column:
+    # key parts joined by a control character that does not occur in names
+    return F.concat_ws("\u0001", *[F.col(f"k{i}") for i in range(width)])
+
+
+def heavy_keys(records: DataFrame, rules: list[list[str]]) -> DataFrame:
+    """(rule index, key, salt count) of every block above ``SALT_ROWS`` records,
+    for several rules in one aggregation pass."""
+    parts = []
+    for idx, keys in enumerate(rules):
+        parts.append(keyed(records, keys).select(F.lit(idx).alias("_rule"), _key_string(len(keys)).alias("_key")))
+    union = parts[0]
+    for p in parts[1:]:
+        union = union.union(p)
+    sizes = union.groupBy("_rule", "_key").agg(F.count(F.lit(1)).alias("_n"))
+    return sizes.filter(F.col("_n") > SALT_ROWS).select(
+        "_rule", "_key", F.ceil(F.col("_n") / F.lit(SALT_ROWS)).cast("int").alias("_s"))
+
+
+def _salted_self_join(keys: DataFrame, width: int, heavy: DataFrame | None) -> DataFrame:
     kcols = [f"k{i}" for i in range(width)]
-    sizes = keys.groupBy(*kcols).agg(F.count(F.lit(1)).alias("_n"))
-    heavy = sizes.filter(F.col("_n") > SALT_ROWS).select(
-        *kcols, F.ceil(F.col("_n") / F.lit(SALT_ROWS)).cast("int").alias("_s"))
-    n_heavy = heavy.count()
-    if n_heavy == 0:
+    if heavy is None:
         left = keys.select(F.col("source_record_id").alias("id_l"), *kcols)
         right = keys.select(F.col("source_record_id").alias("id_r"), *kcols)
         return left.join(right, kcols).filter(F.col("id_l") < F.col("id_r")).select("id_l", "id_r")
-    # heavy keys are at most n / SALT_ROWS rows; broadcast them below a checked size
-    heavy = F.broadcast(heavy) if n_heavy <= 200_000 else heavy
-    salted = keys.join(heavy, kcols, "left").withColumn("_s", F.coalesce("_s", F.lit(1)))
+    salted = (keys.withColumn("_key", _key_string(width))
+              .join(heavy, "_key", "left").withColumn("_s", F.coalesce("_s", F.lit(1))))
     left = salted.select(F.col("source_record_id").alias("id_l"), *kcols,
                          F.pmod(F.xxhash64("source_record_id"), F.col("_s")).cast("int").alias("_salt"))
     right = salted.select(F.col("source_record_id").alias("id_r"), *kcols,
@@ -79,9 +95,28 @@ def _salted_self_join(keys: DataFrame, width: int) -> DataFrame:
             .select("id_l", "id_r"))
 
 
+def block_pairs_many(records: DataFrame, rules: list[list[str]]) -> list[DataFrame]:
+    """Pairs of several rules; hot blocks of all rules are found in one pass.
+
+    The heavy-key table holds at most n / SALT_ROWS keys per rule; it is
+    materialised once and broadcast per rule when its size allows.
+    """
+    heavy = cut_lineage(heavy_keys(records, rules))
+    counts = {r["_rule"]: r["count"] for r in heavy.groupBy("_rule").count().collect()}
+    out = []
+    for idx, keys in enumerate(rules):
+        n_heavy = counts.get(idx, 0)
+        rule_heavy = None
+        if n_heavy:
+            rule_heavy = heavy.filter(F.col("_rule") == idx).select("_key", "_s")
+            rule_heavy = F.broadcast(rule_heavy) if n_heavy <= 200_000 else rule_heavy
+        out.append(_salted_self_join(keyed(records, keys), len(keys), rule_heavy))
+    return out
+
+
 def block_pairs(records: DataFrame, parts: list[str]) -> DataFrame:
     """Unordered pairs (id_l < id_r) of distinct records with equal non-empty keys."""
-    return _salted_self_join(keyed(records, parts), len(parts))
+    return block_pairs_many(records, [parts])[0]
 
 
 def rule_pairs(records: DataFrame, rule: str) -> DataFrame:
@@ -94,8 +129,8 @@ def candidate_pairs(records: DataFrame) -> DataFrame:
     pool = records.select("source_record_id", "first_name", "last_name", "email", "phone",
                           "date_of_birth", "postcode")
     tagged = None
-    for i, (_, parts) in enumerate(RULES):
-        p = block_pairs(pool, parts).withColumn("match_key", F.lit(i))
+    for i, p in enumerate(block_pairs_many(pool, [parts for _, parts in RULES])):
+        p = p.withColumn("match_key", F.lit(i))
         tagged = p if tagged is None else tagged.union(p)
     return tagged.groupBy("id_l", "id_r").agg(F.min("match_key").alias("match_key"))
 
@@ -103,8 +138,7 @@ def candidate_pairs(records: DataFrame) -> DataFrame:
 def deterministic_pairs(records: DataFrame) -> DataFrame:
     """Pairs matched by any high-precision deterministic rule, each once."""
     out = None
-    for parts in DETERMINISTIC_RULES:
-        p = block_pairs(records, parts)
+    for p in block_pairs_many(records, DETERMINISTIC_RULES):
         out = p if out is None else out.union(p)
     return out.distinct()
 
@@ -112,8 +146,9 @@ def deterministic_pairs(records: DataFrame) -> DataFrame:
 def training_pairs(records: DataFrame) -> DataFrame:
     """(session, id_l, id_r) pairs of the three training blocks."""
     out = None
-    for session, parts in TRAINING_SESSIONS:
-        p = block_pairs(records, parts).select(F.lit(session).alias("session"), "id_l", "id_r")
+    pairs = block_pairs_many(records, [parts for _, parts in TRAINING_SESSIONS])
+    for (session, _), p in zip(TRAINING_SESSIONS, pairs):
+        p = p.select(F.lit(session).alias("session"), "id_l", "id_r")
         out = p if out is None else out.union(p)
     return out
 

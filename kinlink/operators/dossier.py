@@ -8,7 +8,7 @@ filter on the result.
 from __future__ import annotations
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kinlink.operators.ranking import rank_counts_of, weighted_positions
@@ -128,22 +128,39 @@ def approx_wealth_quantiles(profiles: DataFrame,
             .select("q", F.element_at("v", F.col("i")).cast("double").alias("net_wealth_value")))
 
 
+# Groups with more rows than this are numbered by a global range-partitioned
+# rank instead of a per-group window, so that no task sorts a hot group alone.
+HOT_GROUP_ROWS = 1_000_000
+
+
 def positions_within(df: DataFrame, group: str, order: list[str], out: str = "position") -> DataFrame:
     """1-based position of each row inside ``group`` by ``order`` (unique per row).
 
-    Skew-safe: rows are ranked globally by (group, order) with range
-    partitioning, and a group's start is the global count of rows in smaller
-    groups, so one huge group never lands in one task.
+    Ordinary groups use a window partitioned by the group.  Groups above
+    ``HOT_GROUP_ROWS`` (found with one aggregation) are ranked globally by
+    (group, order) with range partitioning instead, and a group's start is
+    the global count of rows in smaller groups, so one huge group is spread
+    over many tasks.
     """
+    sizes = df.groupBy(group).agg(F.count(F.lit(1)).alias("_n"))
+    hot = sizes.filter(F.col("_n") > HOT_GROUP_ROWS).select(group)
+    w = Window.partitionBy(group).orderBy(*[F.col(c) for c in order])
+    if hot.limit(1).count() == 0:
+        return df.withColumn(out, F.row_number().over(w).cast("int"))
+    # hot groups hold at least HOT_GROUP_ROWS rows each, so there are few of them
+    hot = F.broadcast(hot)
+    cold = df.join(hot, group, "left_anti").withColumn(out, F.row_number().over(w).cast("int"))
+    heavy = df.join(hot, group, "left_semi")
     key = F.struct(F.col(group), *[F.col(c) for c in order])
-    keyed = df.withColumn("_key", key)
+    keyed = heavy.withColumn("_key", key)
     rows = weighted_positions(keyed.select("_key").withColumn("_one", F.lit(1)), "_key", "_one")
-    group_sizes = df.groupBy(group).agg(F.count(F.lit(1)).alias("_n"))
+    group_sizes = heavy.groupBy(group).agg(F.count(F.lit(1)).alias("_n"))
     starts = weighted_positions(group_sizes, group, "_n").select(group, F.col("before").alias("_start"))
-    return (keyed.join(rows.select("_key", "before"), "_key")
-            .join(starts, group)
-            .withColumn(out, (F.col("before") - F.col("_start") + 1).cast("int"))
-            .drop("_key", "before", "_start"))
+    ranked = (keyed.join(rows.select("_key", "before"), "_key")
+              .join(F.broadcast(starts), group)
+              .withColumn(out, (F.col("before") - F.col("_start") + 1).cast("int"))
+              .drop("_key", "before", "_start"))
+    return cold.unionByName(ranked)
 
 
 def linked_record_list(linked: DataFrame) -> DataFrame:

@@ -119,3 +119,13 @@ def test_dense_rank_helper(spark):
     df = spark.createDataFrame([(x,) for x in ["b", "a", "c", "a", None, "b"]], "k string")
     got = sorted(tuple(r) for r in ranking.dense_rank_of(df, "k").collect())
     assert got == [("a", 1), ("b", 2), ("c", 3)]
+
+
+def test_positions_within_hot_groups(spark, monkeypatch):
+    # every group above the threshold takes the global-rank path
+    monkeypatch.setattr(dossier, "HOT_GROUP_ROWS", 2)
+    rows = [("g1", "b"), ("g1", "a"), ("g2", "z"), ("g1", "c"), ("g3", "x"), ("g2", "y"), ("g1", "d")]
+    df = spark.createDataFrame(rows, "g string, k string")
+    got = sorted(tuple(r) for r in dossier.positions_within(df, "g", ["k"]).select("g", "k", "position").collect())
+    assert got == [("g1", "a", 1), ("g1", "b", 2), ("g1", "c", 3), ("g1", "d", 4),
+                   ("g2", "y", 1), ("g2", "z", 2), ("g3", "x", 1)]
