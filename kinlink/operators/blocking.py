@@ -230,9 +230,8 @@ def approx_block_pairs(records: DataFrame, heavy_share: float = 0.01) -> DataFra
 
 def record_index(records: DataFrame) -> DataFrame:
     """(source_record_id, idx) with idx dense 0..n-1 in id order."""
-    from kinlink.operators.ranking import dense_rank_of
-    return dense_rank_of(records, "source_record_id", "_r").select(
-        "source_record_id", (F.col("_r") - 1).alias("idx"))
+    from kinlink.operators.ranking import row_index
+    return row_index(records.select("source_record_id"), "source_record_id")
 
 
 def random_pair_sample(records: DataFrame, cap: int = 2_000_000, seed: int = 42) -> DataFrame:

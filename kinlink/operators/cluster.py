@@ -10,44 +10,48 @@ component; records without edges label themselves.
 
 from __future__ import annotations
 
+import logging
+
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kinlink.operators.ranking import dense_rank_of
 from kinlink.session import cut_lineage
 
+log = logging.getLogger(__name__)
 
-def _undirected(edges: DataFrame) -> DataFrame:
-    """Both directions of every edge, self-loops and repeats removed."""
-    e = edges.select(F.col("id_l").alias("a"), F.col("id_r").alias("b")).filter(F.col("a") != F.col("b"))
-    return e.union(e.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
 
+def _parent_edges(edges: DataFrame) -> DataFrame:
+    """Every edge as (a, b) with b < a: child to smaller parent; repeats removed."""
+    e = edges.select(F.greatest("id_l", "id_r").alias("a"), F.least("id_l", "id_r").alias("b"))
+    return e.filter(F.col("a") != F.col("b")).distinct()
 
-def _large_star(adj: DataFrame) -> DataFrame:
-    """Connect every strictly larger neighbour of u to the smallest node of N(u) + u."""
-    m = adj.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"))
-    out = (adj.filter(F.col("b") > F.col("a")).join(m, "a")
-           .select(F.col("b").alias("a"), F.col("m").alias("b")))
-    return out.filter(F.col("a") != F.col("b"))
 
+def _large_star(d: DataFrame) -> DataFrame:
+    """Large star on child->parent edges.
 
-def _small_star(adj: DataFrame) -> DataFrame:
-    """Connect u and its smaller neighbours to the smallest of them."""
-    smaller = adj.filter(F.col("b") < F.col("a"))
-    m = smaller.groupBy("a").agg(F.min("b").alias("m"))
-    moved = smaller.join(m, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
-    own = m.select("a", F.col("m").alias("b"))
-    return moved.union(own).filter(F.col("a") != F.col("b"))
+    For a node u, m(u) = the smallest of u and its parents (its children are
+    all larger); every child v of u is linked to m(u)."""
+    m = d.groupBy("a").agg(F.min("b").alias("m"))
+    children = d.select(F.col("a").alias("v"), F.col("b").alias("u"))
+    out = (children.join(m.withColumnRenamed("a", "u"), "u", "left")
+           .select(F.col("v").alias("a"), F.least(F.coalesce("m", "u"), F.col("u")).alias("b")))
+    return out.filter(F.col("a") != F.col("b")).distinct()
 
 
-def _symmetric(directed: DataFrame) -> DataFrame:
-    return directed.union(directed.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
+def _small_star(d: DataFrame) -> DataFrame:
+    """Small star: u and its parents are all linked to the smallest parent."""
+    m = d.groupBy("a").agg(F.min("b").alias("m"))
+    moved = d.join(m, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
+    own = m.select("a", F.col("m").alias("b"))
+    return moved.union(own).filter(F.col("a") != F.col("b")).distinct()
 
 
-def _fingerprint(adj: DataFrame) -> tuple:
+def _fingerprint(d: DataFrame) -> tuple:
     """Edge count and an order-free 64-bit hash sum of the edge set."""
-    row = adj.agg(F.count(F.lit(1)).alias("n"),
-                  F.sum(F.xxhash64("a", "b").cast("decimal(38,0)")).alias("h")).first()
+    row = d.agg(F.count(F.lit(1)).alias("n"),
+                F.sum(F.xxhash64("a", "b").cast("decimal(38,0)")).alias("h")).first()
     return row["n"], row["h"]
 
 
@@ -55,25 +59,32 @@ def component_labels(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     """(node, label) for every node that has an edge: label = smallest node id
     of its component.  ``edges`` has columns id_l, id_r.
 
-    Converged when a full large-star + small-star round leaves the edge set
-    unchanged, tested by comparing the count and hash sum of the materialised
-    edge sets (one scan each, no join).
+    Edges are kept directed from child to smaller parent, which is all both
+    star operations need, so no round doubles the edge set.  Converged when a
+    round leaves the edge set unchanged, tested by comparing the count and
+    hash sum of the materialised edge sets (one scan each, no join).
     """
-    adj = cut_lineage(_undirected(edges))
-    before = _fingerprint(adj)
-    for _ in range(max_rounds):
-        after_large = cut_lineage(_symmetric(_large_star(adj)))
-        after_small = cut_lineage(_symmetric(_small_star(after_large)))
+    d = cut_lineage(_parent_edges(edges))
+    before = _fingerprint(d)
+    for rounds in range(1, max_rounds + 1):
+        # the large-star result feeds two branches of the small star: keep it
+        # for this round only; lineage is cut once per round after the small star
+        after_large = _large_star(d).persist(StorageLevel.MEMORY_AND_DISK)
+        after_small = cut_lineage(_small_star(after_large))
+        after_large.unpersist()
         after = _fingerprint(after_small)
-        adj = after_small
+        d = after_small
         if after == before:
+            log.info("connected components converged after %d rounds", rounds)
             break
         before = after
     else:
         raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
-    # converged: every component is a star around its smallest node
-    return adj.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("label")) \
-              .select(F.col("a").alias("node"), "label")
+    # converged: every component is a star whose centre is its smallest node;
+    # the centre itself has no parent and is labelled through its children
+    children = d.select(F.col("a").alias("node"), F.col("b").alias("label"))
+    centres = d.select(F.col("b").alias("node"), F.col("b").alias("label"))
+    return children.union(centres).groupBy("node").agg(F.min("label").alias("label"))
 
 
 def connected_components(records: DataFrame, edges: DataFrame) -> DataFrame:

@@ -59,3 +59,30 @@ def rank_counts_of(df: DataFrame, key: str) -> DataFrame:
     counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
     pos = weighted_positions(counts, key, "_n")
     return pos.select(key, F.col("before").alias("smaller"), "total")
+
+
+def row_index(df: DataFrame, key: str, out: str = "idx") -> DataFrame:
+    """Dense 0-based index of the rows of ``df`` in ``key`` order (``key`` unique).
+
+    One range shuffle: rows are range-partitioned and sorted within
+    partitions, materialised (so positions are stable), and a row's index is
+    its partition's offset plus its position inside the partition, read from
+    ``monotonically_increasing_id`` (partition index in the upper bits,
+    position in the lower 33 bits).  Only one count per partition reaches
+    the driver.
+    """
+    spark = df.sparkSession
+    ranged = cut_lineage(
+        df.repartitionByRange(_partitions(df), F.col(key)).sortWithinPartitions(key)
+        .withColumn("_mid", F.monotonically_increasing_id())
+        .withColumn("_pid", F.spark_partition_id()))
+    sizes = sorted((r["_pid"], r["count"]) for r in ranged.groupBy("_pid").count().collect())
+    offsets, running = [], 0
+    for pid, n in sizes:
+        offsets.append((pid, running))
+        running += n
+    offset_df = spark.createDataFrame(offsets, "_pid int, _offset long")
+    position = F.col("_mid") - F.shiftleft(F.col("_pid").cast("long"), 33)
+    return (ranged.join(F.broadcast(offset_df), "_pid")
+            .withColumn(out, F.col("_offset") + position)
+            .drop("_mid", "_pid", "_offset"))

@@ -129,3 +129,10 @@ def test_positions_within_hot_groups(spark, monkeypatch):
     got = sorted(tuple(r) for r in dossier.positions_within(df, "g", ["k"]).select("g", "k", "position").collect())
     assert got == [("g1", "a", 1), ("g1", "b", 2), ("g1", "c", 3), ("g1", "d", 4),
                    ("g2", "y", 1), ("g2", "z", 2), ("g3", "x", 1)]
+
+
+def test_row_index_dense_in_key_order(spark):
+    df = spark.createDataFrame([(f"K{i:04d}",) for i in random.Random(4).sample(range(5000), 1200)], "k string")
+    rows = ranking.row_index(df.repartition(5), "k").collect()
+    got = sorted((r.k, r.idx) for r in rows)
+    assert [i for _, i in got] == list(range(len(got)))
