@@ -169,6 +169,20 @@ def linked_record_list(linked: DataFrame) -> DataFrame:
     return listed.select("master_person_id", "position", *RECORD_LIST_COLUMNS)
 
 
+def records_by_subsidiary(linked: DataFrame) -> DataFrame:
+    """Each person's records for display: ordered by subsidiary then record
+    type (then id), with one identifier (employee id, else account id) and one
+    amount (salary, else balance) per record."""
+    shown = linked.select(
+        "master_person_id", "source_record_id", "subsidiary", "record_type",
+        F.coalesce("employee_id", "account_id").alias("record_id"),
+        F.coalesce(F.col("annual_salary"), F.col("balance")).cast("double").alias("amount"),
+        "match_probability")
+    listed = positions_within(shown, "master_person_id", ["subsidiary", "record_type", "source_record_id"])
+    return listed.select("master_person_id", "position", "source_record_id", "subsidiary", "record_type",
+                         "record_id", "amount", "match_probability")
+
+
 def cluster_stats(linked: DataFrame) -> DataFrame:
     """Payroll subsidiaries (sorted), payroll count and mean confidence per person."""
     payroll = F.col("record_type") == "PAYROLL"

@@ -36,6 +36,29 @@ def _mixed_case(col: Column) -> Column:
     return (col != F.upper(col)) & (col != F.lower(col))
 
 
+def _variant_key() -> Column:
+    return F.struct(
+        (-F.length("first_name")).alias("k1"),
+        F.when(_mixed_case(F.col("first_name")), 0).otherwise(1).alias("k2"),
+        F.when(_mixed_case(F.col("last_name")), 0).otherwise(1).alias("k3"),
+        (-F.col("n")).alias("k4"),
+        F.col("first_name").alias("k5"),
+        F.col("last_name").alias("k6"),
+    )
+
+
+def name_variants(linked: DataFrame) -> DataFrame:
+    """Every (first_name, last_name) variant of every person with its count and
+    its rank in the display-name order (rank 1 is the display name)."""
+    from kinlink.operators.dossier import positions_within
+    variants = (linked.groupBy("master_person_id", "first_name", "last_name")
+                .agg(F.count(F.lit(1)).alias("n"))
+                .withColumn("_key", _variant_key()))
+    ranked = positions_within(variants, "master_person_id", ["_key"], out="variant_rank")
+    return ranked.select("master_person_id", "first_name", "last_name", F.col("n").alias("records"),
+                         "variant_rank")
+
+
 def best_name(linked: DataFrame) -> DataFrame:
     """Display name per person from the name variants of its linked records.
 
@@ -46,15 +69,7 @@ def best_name(linked: DataFrame) -> DataFrame:
     """
     variants = (linked.groupBy("master_person_id", "first_name", "last_name")
                 .agg(F.count(F.lit(1)).alias("n")))
-    key = F.struct(
-        (-F.length("first_name")).alias("k1"),
-        F.when(_mixed_case(F.col("first_name")), 0).otherwise(1).alias("k2"),
-        F.when(_mixed_case(F.col("last_name")), 0).otherwise(1).alias("k3"),
-        (-F.col("n")).alias("k4"),
-        F.col("first_name").alias("k5"),
-        F.col("last_name").alias("k6"),
-    )
-    top = variants.groupBy("master_person_id").agg(F.min(key).alias("_k"))
+    top = variants.groupBy("master_person_id").agg(F.min(_variant_key()).alias("_k"))
     return top.select("master_person_id",
                       F.concat(F.col("_k.k5"), F.lit(" "), F.col("_k.k6")).alias("name"))
 
