@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings the library's plans are written for.  AQE coalesces small shuffle
@@ -53,10 +55,15 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` to the reliable checkpoint folder and drop its lineage.
+    """Materialise ``df`` as a parquet table in the shared checkpoint folder
+    and continue from that table, with no lineage behind it.
 
     Survives executor loss: the data lives in the shared folder, not in an
-    executor's block manager.
+    executor's block manager.  Unlike ``Dataset.checkpoint``, which computes
+    its input once to count it and again to save it, the write is one job,
+    and later reads prune columns and push filters into the scan.
     """
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = f"{checkpoint_dir(spark).rstrip('/')}/kinlink-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
