@@ -183,48 +183,53 @@ def approx_block_pairs(records: DataFrame, heavy_share: float = 0.01) -> DataFra
     """Cheap per-rule estimate of pairs and the keys holding >= 1% of records.
 
     Pairs = (sum of squared block sizes - n) / 2.  The sum of squares is
-    estimated with an AMS sign sketch: records hash to one of
-    ``SKETCH_BUCKETS`` buckets with a +-1 sign per key; the squared bucket sums
+    estimated with AMS sign sketches: each record's key hashes to one of
+    ``SKETCH_BUCKETS`` buckets with a +-1 sign, and the squared bucket sums
     estimate it without grouping by the key itself, so the shuffle is bounded
-    by the bucket count (median of three sketches).  Heavy keys are found on a
-    sample and confirmed with exact counts of the few candidates.
+    by rules x sketches x buckets rows (median of three sketches).  All rules
+    share one pass.  Heavy keys are found on a sample and confirmed with
+    exact counts of the few candidates (at most 1 / (0.75 x share) per rule).
     """
     spark = records.sparkSession
+    keyed_all = None
+    for idx, (_, parts) in enumerate(RULES):
+        k = keyed(records, parts).select(F.lit(idx).alias("rule"), _key_text(len(parts)).alias("t"))
+        keyed_all = k if keyed_all is None else keyed_all.union(k)
+    cells = F.array(*[F.struct(F.lit(rep).alias("rep"),
+                               F.pmod(F.xxhash64(F.lit(rep), "t"), F.lit(SKETCH_BUCKETS)).alias("b"),
+                               F.when(F.pmod(F.xxhash64(F.lit(rep + 101), "t"), F.lit(2)) == 0, 1)
+                               .otherwise(-1).alias("s"))
+                      for rep in range(SKETCH_REPEATS)])
+    sketch = (keyed_all.select("rule", F.explode(cells).alias("c"))
+              .groupBy("rule", "c.rep", "c.b").agg(F.sum("c.s").alias("z"))
+              .groupBy("rule", "rep").agg(F.sum(F.col("z").cast("double") * F.col("z")).alias("f2")))
+    f2 = {}
+    for r in sketch.collect():  # rules x sketches rows
+        f2.setdefault(r["rule"], []).append(r["f2"])
+    totals = {r["rule"]: r["count"] for r in keyed_all.groupBy("rule").count().collect()}
+    n_max = max(totals.values(), default=0)
+    rate = min(1.0, 200_000.0 / n_max) if n_max else 1.0
+    sample = keyed_all.sample(False, rate, seed=7) if rate < 1.0 else keyed_all
+    sample_n = ({r["rule"]: r["count"] for r in sample.groupBy("rule").count().collect()}
+                if rate < 1.0 else totals)
+    factor = 0.75 if rate < 1.0 else 1.0
+    limits = spark.createDataFrame(
+        [(rule, max(1.0, factor * heavy_share * m)) for rule, m in sample_n.items()], "rule int, lim double")
+    candidates = (sample.groupBy("rule", "t").count().join(F.broadcast(limits), "rule")
+                  .filter(F.col("count") >= F.col("lim")).select("rule", "t"))
+    cand_rows = candidates.collect()  # bounded: at most 1 / (0.75 x share) keys per rule
+    heavy: dict = {}
+    if cand_rows:
+        cand = spark.createDataFrame([(r["rule"], r["t"]) for r in cand_rows], "rule int, t string")
+        exact = keyed_all.join(F.broadcast(cand), ["rule", "t"]).groupBy("rule", "t").count().collect()
+        for r in exact:
+            if r["count"] >= heavy_share * totals.get(r["rule"], 0):
+                heavy.setdefault(r["rule"], []).append(r["t"])
     rows = []
-    for rule, parts in RULES:
-        k = keyed(records, parts)
-        text = _key_text(len(parts))
-        kt = k.select(text.alias("t"))
-        sketch_cols = []
-        for rep in range(SKETCH_REPEATS):
-            h = F.xxhash64(F.lit(rep), F.col("t"))
-            sketch_cols.append(F.pmod(h, F.lit(SKETCH_BUCKETS)).alias(f"b{rep}"))
-            sketch_cols.append(F.when(F.pmod(F.xxhash64(F.lit(rep + 101), F.col("t")), F.lit(2)) == 0, 1)
-                               .otherwise(-1).alias(f"s{rep}"))
-        signed = kt.select(*sketch_cols)
-        n = signed.count()
-        estimates = []
-        for rep in range(SKETCH_REPEATS):
-            per_bucket = signed.groupBy(f"b{rep}").agg(F.sum(f"s{rep}").alias("z"))
-            f2 = per_bucket.agg(F.sum(F.col("z").cast("double") * F.col("z"))).first()[0] or 0.0
-            estimates.append(max(0.0, (f2 - n) / 2.0))
-        estimate = sorted(estimates)[len(estimates) // 2]
-        # heavy keys: candidates from a sample, confirmed by exact counts
-        rate = min(1.0, 200_000.0 / n) if n else 1.0
-        sample = kt.sample(False, rate, seed=7) if rate < 1.0 else kt
-        m = sample.count()
-        cand = (sample.groupBy("t").agg(F.count(F.lit(1)).alias("c"))
-                .filter(F.col("c") >= F.lit(max(1.0, 0.75 * heavy_share * m) if rate < 1.0
-                                                else heavy_share * m))
-                .select("t"))
-        heavy_rows = []
-        if n:
-            cand_list = [r["t"] for r in cand.collect()]  # at most 1 / (0.75 * share) keys
-            if cand_list:
-                exact = (kt.filter(F.col("t").isin(cand_list)).groupBy("t").count()
-                         .filter(F.col("count") >= heavy_share * n).collect())
-                heavy_rows = sorted(r["t"] for r in exact)
-        rows.append((rule, float(estimate), heavy_rows))
+    for idx, (rule, _) in enumerate(RULES):
+        n = totals.get(idx, 0)
+        ests = sorted(max(0.0, (v - n) / 2.0) for v in f2.get(idx, [])) or [0.0]
+        rows.append((rule, float(ests[len(ests) // 2]), sorted(heavy.get(idx, []))))
     return spark.createDataFrame(rows, "rule string, pairs_estimate double, heavy_keys array<string>")
 
 

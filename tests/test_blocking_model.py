@@ -105,3 +105,23 @@ def test_scores_rise_with_weight_and_breakdown_sums(spark):
     for r in scored:
         assert abs(sums[(r.id_l, r.id_r)] - r.match_weight) < 1e-9
     assert abs(math.log2(0.001 / 0.999) - parts.filter("field = 'prior'").first().weight) < 1e-12
+
+
+def test_approx_block_pairs_estimate_and_heavy_keys(spark):
+    # 4,000 records: one surname holds 10%, one 0.7% (never listed), the rest spread
+    rows = []
+    for i in range(4000):
+        last = "Hot" if i < 400 else ("Warm" if i < 428 else f"L{i % 900}")
+        rows.append((f"R{i:05d}", f"F{i % 7}", last, f"e{i}@x.org", None, "1980-01-01", f"P{i % 50}"))
+    df = spark.createDataFrame(rows, "source_record_id string, first_name string, last_name string, "
+                                     "email string, phone string, date_of_birth string, postcode string")
+    exact = {r.rule: r.pairs for r in blocking.block_report(df).collect()}
+    approx = {r.rule: r for r in blocking.approx_block_pairs(df).collect()}
+    for rule, pairs in exact.items():
+        assert abs(approx[rule].pairs_estimate - pairs) <= 0.05 * max(pairs, 1), rule
+    heavy = approx["block_surname_postcode"].heavy_keys
+    assert all(not k.startswith("Warm|") for k in heavy)
+    assert approx["block_phone"].heavy_keys == []
+    name_keys = approx["block_name"].heavy_keys
+    assert name_keys == sorted(name_keys) and all(k.split("|")[1] == "Hot" for k in name_keys)
+    assert len(name_keys) == 7
