@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,7 +40,9 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
     The folder comes from ``spark.checkpoint.dir`` (or a directory already set on
     the SparkContext).  Iterative operators cut their lineage there, so it must
-    be a shared, reliable file system on a cluster; no local default is invented.
+    be a shared, reliable file system on a cluster, where an unset folder is an
+    error.  Only in local mode, where everything runs in one process, does an
+    unset folder fall back to a fresh temporary one.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -47,9 +50,13 @@ def checkpoint_dir(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; iterative operators need a shared "
-            "checkpoint folder (set spark.checkpoint.dir on the session)")
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; iterative operators need a shared "
+                "checkpoint folder (set spark.checkpoint.dir on the session)")
+        # local mode: driver and executors share one machine, so a private
+        # temporary folder is as reliable as the process itself
+        configured = tempfile.mkdtemp(prefix="kinlink-checkpoints-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
 

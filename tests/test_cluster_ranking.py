@@ -136,3 +136,29 @@ def test_row_index_dense_in_key_order(spark):
     rows = ranking.row_index(df.repartition(5), "k").collect()
     got = sorted((r.k, r.idx) for r in rows)
     assert [i for _, i in got] == list(range(len(got)))
+
+
+def test_threshold_sweep_equals_independent_runs(spark):
+    from kinlink.operators import quality
+    random.seed(8)
+    nodes = [f"R{i:03d}" for i in range(120)]
+    person = {n: i // 3 for i, n in enumerate(nodes)}
+    pairs = {}
+    for _ in range(260):
+        a, b = sorted(random.sample(nodes, 2))
+        pairs[(a, b)] = round(random.random(), 3)
+    recs = spark.createDataFrame([(n, person[n]) for n in nodes], "source_record_id string, person_index long")
+    scored = spark.createDataFrame([(a, b, p) for (a, b), p in pairs.items()],
+                                   "id_l string, id_r string, match_probability double")
+    ts = [0.3, 0.5, 0.7, 0.9]
+    got = {r.threshold: r for r in quality.threshold_sweep(recs, scored, ts).collect()}
+    for t in ts:
+        labels = union_find(nodes, [k for k, p in pairs.items() if p >= t])
+        groups, truth, both = {}, {}, {}
+        for n in nodes:
+            groups[labels[n]] = groups.get(labels[n], 0) + 1
+            both[(labels[n], person[n])] = both.get((labels[n], person[n]), 0) + 1
+        predicted = sum(k * (k - 1) // 2 for k in groups.values())
+        correct = sum(k * (k - 1) // 2 for k in both.values())
+        assert got[t].clusters == len(groups)
+        assert got[t].predicted_pairs == predicted and got[t].correct_pairs == correct
