@@ -143,12 +143,42 @@ def deterministic_pairs(records: DataFrame) -> DataFrame:
     return out.distinct()
 
 
-def training_pairs(records: DataFrame) -> DataFrame:
-    """(session, id_l, id_r) pairs of the three training blocks."""
+def session_pair_counts(records: DataFrame) -> dict[int, int]:
+    """Pairs each training session creates, from block sizes (one aggregation)."""
+    union = None
+    for session, parts in TRAINING_SESSIONS:
+        k = keyed(records, parts).select(F.lit(session).alias("session"), _key_string(len(parts)).alias("_key"))
+        union = k if union is None else union.union(k)
+    sizes = union.groupBy("session", "_key").agg(F.count(F.lit(1)).alias("n"))
+    totals = sizes.groupBy("session").agg(F.sum(F.col("n") * (F.col("n") - 1) / 2).alias("pairs"))
+    return {r["session"]: int(r["pairs"] or 0) for r in totals.collect()}
+
+
+def training_pairs(records: DataFrame, max_pairs_per_session: int | None = None, seed: int = 42) -> DataFrame:
+    """(session, id_l, id_r) pairs of the three training blocks.
+
+    By default every pair of every session is produced.  A session keyed on a
+    field with few distinct values (date of birth) creates pairs that grow
+    with the square of the data; with ``max_pairs_per_session`` such a
+    session is formed on a Bernoulli sample of records with rate
+    sqrt(cap / pairs), chosen by a seeded hash of the record id.  Every pair
+    of the session is then kept with the same probability, so agreement
+    pattern shares, and the m estimated from them, stay unbiased, while the
+    pairs enumerated stay near the cap.
+    """
+    rates = {}
+    if max_pairs_per_session:
+        for session, pairs in session_pair_counts(records).items():
+            if pairs > max_pairs_per_session:
+                rates[session] = math.sqrt(max_pairs_per_session / pairs)
+    full = [s for s, _ in TRAINING_SESSIONS if s not in rates]
+    produced = dict(zip(full, block_pairs_many(records, [dict(TRAINING_SESSIONS)[s] for s in full]))) if full else {}
+    for session, rate in rates.items():
+        u = F.pmod(F.xxhash64(F.lit(seed), F.lit(session), "source_record_id"), F.lit(1 << 30)) / F.lit(float(1 << 30))
+        produced[session] = block_pairs(records.filter(u < F.lit(rate)), dict(TRAINING_SESSIONS)[session])
     out = None
-    pairs = block_pairs_many(records, [parts for _, parts in TRAINING_SESSIONS])
-    for (session, _), p in zip(TRAINING_SESSIONS, pairs):
-        p = p.select(F.lit(session).alias("session"), "id_l", "id_r")
+    for session, _ in TRAINING_SESSIONS:
+        p = produced[session].select(F.lit(session).alias("session"), "id_l", "id_r")
         out = p if out is None else out.union(p)
     return out
 

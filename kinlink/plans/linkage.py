@@ -48,8 +48,13 @@ class LinkageResult:
     summary: DataFrame
 
 
-def train_model(pool: DataFrame, cap: int = 2_000_000, seed: int = 42) -> model.Model:
-    """Prior, u and m for ``pool`` (the linkage pool of all records)."""
+def train_model(pool: DataFrame, cap: int = 2_000_000, seed: int = 42,
+                max_pairs_per_session: int | None = None) -> model.Model:
+    """Prior, u and m for ``pool`` (the linkage pool of all records).
+
+    ``max_pairs_per_session`` (off by default) bounds the pairs of a training
+    session by forming it on a uniform record sample; see
+    ``blocking.training_pairs``."""
     with _stage("prior"):
         n = pool.count()
         prior_row = model.prior_estimate(n, blocking.deterministic_pairs(pool)).first()
@@ -61,7 +66,8 @@ def train_model(pool: DataFrame, cap: int = 2_000_000, seed: int = 42) -> model.
         sample = blocking.random_pair_sample(pool, cap=cap, seed=seed)
         u_table = cut_lineage(model.u_estimate(compare.comparison_vectors(sample, pool)))
     with _stage("patterns"):
-        training = compare.comparison_vectors(blocking.training_pairs(pool), pool)
+        training = compare.comparison_vectors(
+            blocking.training_pairs(pool, max_pairs_per_session=max_pairs_per_session, seed=seed), pool)
         patterns = cut_lineage(model.pattern_counts(training))
     with _stage("em"):
         return model.em_train(patterns, u_table, prior)

@@ -125,3 +125,19 @@ def test_approx_block_pairs_estimate_and_heavy_keys(spark):
     name_keys = approx["block_name"].heavy_keys
     assert name_keys == sorted(name_keys) and all(k.split("|")[1] == "Hot" for k in name_keys)
     assert len(name_keys) == 7
+
+
+def test_training_session_sampling_bounds_pairs(spark, small_dir):
+    r = jobs.records(spark, small_dir)
+    counts = blocking.session_pair_counts(r)
+    full = {(x.session, x.id_l, x.id_r) for x in blocking.training_pairs(r).collect()}
+    assert {s: sum(1 for t in full if t[0] == s) for s in counts} == counts
+    cap = max(10, counts[2] // 4)
+    sampled = {(x.session, x.id_l, x.id_r) for x in blocking.training_pairs(r, max_pairs_per_session=cap).collect()}
+    assert sampled <= full
+    for s, n in counts.items():
+        got = sum(1 for t in sampled if t[0] == s)
+        if n <= cap:
+            assert got == n
+        else:
+            assert got < n and got <= 3 * cap
