@@ -269,21 +269,18 @@ def record_index(records: DataFrame) -> DataFrame:
     return row_index(records.select("source_record_id"), "source_record_id")
 
 
-def random_pair_sample(records: DataFrame, cap: int = 2_000_000, seed: int = 42) -> DataFrame:
-    """About ``cap`` distinct unordered record pairs, each pair equally likely.
-
-    Records get a dense index.  When n(n-1)/2 <= 2 x cap every pair index is
-    enumerated from a range and kept with probability cap / N by a seeded
-    hash (all pairs when N <= cap).  Otherwise M draws of two independent
-    uniform indices are made from a range, with M chosen so that the expected
-    number of distinct pairs is ``cap``.  No join of records with records.
+def random_index_pairs(spark, n: int, cap: int = 2_000_000, seed: int = 42) -> DataFrame:
+    """About ``cap`` distinct index pairs (i, k), 0 <= i < k < n, each pair of
+    the n(n-1)/2 equally likely, generated from ranges without any join.
+
+    When n(n-1)/2 <= 2 x cap every pair index is enumerated from a range and
+    kept with probability cap / N by a seeded hash (all pairs when N <= cap).
+    Otherwise M draws of two independent uniform indices are made, with M
+    chosen so that the expected number of distinct pairs is ``cap``.
     """
-    spark = records.sparkSession
-    index = record_index(records)
-    n = index.count()
     total = n * (n - 1) // 2
     if total == 0:
-        return spark.createDataFrame([], "id_l string, id_r string")
+        return spark.createDataFrame([], "i long, k long")
     if total <= 2 * cap:
         i = spark.range(n).select(F.col("id").alias("i"))
         pairs = (i.filter(F.col("i") < n - 1)
@@ -291,13 +288,25 @@ def random_pair_sample(records: DataFrame, cap: int = 2_000_000, seed: int = 42)
         if total > cap:
             u = (F.pmod(F.xxhash64(F.lit(seed), "i", "k"), F.lit(1 << 30)) / F.lit(float(1 << 30)))
             pairs = pairs.filter(u < F.lit(cap / total))
-    else:
-        draws = int(math.ceil(-total * math.log1p(-cap / total)))
-        r = spark.range(draws)
-        a = F.pmod(F.xxhash64(F.lit(seed), F.lit(1), "id"), F.lit(n))
-        b = F.pmod(F.xxhash64(F.lit(seed), F.lit(2), "id"), F.lit(n))
-        pairs = (r.select(a.alias("a"), b.alias("b")).filter(F.col("a") != F.col("b"))
-                 .select(F.least("a", "b").alias("i"), F.greatest("a", "b").alias("k")).distinct())
+        return pairs
+    draws = int(math.ceil(-total * math.log1p(-cap / total)))
+    r = spark.range(draws)
+    a = F.pmod(F.xxhash64(F.lit(seed), F.lit(1), "id"), F.lit(n))
+    b = F.pmod(F.xxhash64(F.lit(seed), F.lit(2), "id"), F.lit(n))
+    return (r.select(a.alias("a"), b.alias("b")).filter(F.col("a") != F.col("b"))
+            .select(F.least("a", "b").alias("i"), F.greatest("a", "b").alias("k")).distinct())
+
+
+def random_pair_sample(records: DataFrame, cap: int = 2_000_000, seed: int = 42) -> DataFrame:
+    """About ``cap`` distinct unordered record pairs, each pair equally likely.
+
+    Records get a dense index in id order (so i < k means id_l < id_r); index
+    pairs come from ``random_index_pairs`` and are mapped back to ids.
+    """
+    spark = records.sparkSession
+    index = record_index(records)
+    n = index.count()
+    pairs = random_index_pairs(spark, n, cap, seed)
     left = index.select(F.col("idx").alias("i"), F.col("source_record_id").alias("id_l"))
     right = index.select(F.col("idx").alias("k"), F.col("source_record_id").alias("id_r"))
     return pairs.join(left, "i").join(right, "k").select("id_l", "id_r")

@@ -22,7 +22,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kinlink.operators import blocking, cluster, compare, model
+from kinlink.operators import blocking, cluster, compare, model, ranking
 from kinlink.operators.quality import linkage_summary
 from kinlink.session import cut_lineage
 
@@ -63,8 +63,11 @@ def train_model(pool: DataFrame, cap: int = 2_000_000, seed: int = 42,
             prior = 1.0 / max(n, 2)
         prior = min(prior, 0.5)
     with _stage("u"):
-        sample = blocking.random_pair_sample(pool, cap=cap, seed=seed)
-        u_table = cut_lineage(model.u_estimate(compare.comparison_vectors(sample, pool)))
+        # index the comparison pool itself, so sampled index pairs meet their
+        # fields with one join per side
+        indexed = ranking.row_index(compare.comparison_pool(pool), "source_record_id")
+        pairs = blocking.random_index_pairs(pool.sparkSession, n, cap=cap, seed=seed)
+        u_table = cut_lineage(model.u_estimate(compare.sampled_vectors(pairs, indexed)))
     with _stage("patterns"):
         training = compare.comparison_vectors(
             blocking.training_pairs(pool, max_pairs_per_session=max_pairs_per_session, seed=seed), pool)
