@@ -156,7 +156,7 @@ def map_texts(docs: DataFrame, carry: Sequence[str], name: str, fields: str,
             for texts in chunks(batch.column("_in_text")):
                 rows = batch.slice(texts.first_row, texts.rows)
                 found = measure(texts, rows)
-                columns = [pa.array(found[k], type=t) for k, t in arrow.items()]
+                columns = [v.cast(t) if isinstance(v := found[k], pa.Array) else pa.array(v, type=t) for k, t in arrow.items()]
                 out = pa.StructArray.from_arrays(columns, names=list(arrow))
                 yield pa.RecordBatch.from_arrays([*rows.columns[:len(kept)], out], names=[*kept, name])
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinlink.llm import (decontaminate, html_text, line_dedup, packing, personal_data, quality_model, quality_rules,
-                         sharding, simhash)
+                         sharding, simhash, suffix_dedup)
 
 VOCABULARY = "byte_bpe_50k.json"
 
@@ -87,3 +87,10 @@ def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Counts and verdict of the quality rules for each document."""
     return quality_rules.judge(_table(spark, folder, "documents"), ["doc_id"]).select("doc_id", "verdict.*")
+
+
+def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without the strings of 200 bytes that come again."""
+    found = suffix_dedup.remove_repeats(_table(spark, folder, "documents"), length=200)
+    return found.select("doc_id", "n_bytes", (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+                        F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
