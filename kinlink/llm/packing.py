@@ -31,7 +31,7 @@ from kinlink.session import cut_lineage
 #: How a byte-level vocabulary splits text before it merges bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Rows that one task numbers at a time.
-BUCKET_ROWS = 100_000
+BUCKET_ROWS = 10_000
 
 
 @lru_cache(maxsize=2)
@@ -128,8 +128,10 @@ def pack(pieces: DataFrame, capacity: int = 1024) -> DataFrame:
     places = stored.sparkSession.createDataFrame(
         plan(counts, capacity), "_length long, _from long, _ranks long, _first long, _sequences long, _offset long")
     buckets = 1 + sum(counts.values()) // BUCKET_ROWS
-    ranked = number_within(stored, ["length"], F.pmod(F.xxhash64("_row"), F.lit(buckets)), ["_row"], "_rank")
+    # only lengths are shuffled to be numbered; the pieces themselves move once
+    ranked = number_within(stored.select("length", "_row"), ["length"], F.pmod(F.xxhash64("_row"), F.lit(buckets)), ["_row"], "_rank")
     at = F.col("_rank") - F.col("_from")
-    return (ranked.join(F.broadcast(places), (F.col("length") == F.col("_length")) & (at >= 0) & (at < F.col("_ranks")))
-            .select(*names, (F.col("_first") + at % F.col("_sequences")).alias("sequence_id"),
-                    (F.col("_offset") + F.floor(at / F.col("_sequences")) * F.col("length")).cast("long").alias("offset")))
+    placed = (ranked.join(F.broadcast(places), (F.col("length") == F.col("_length")) & (at >= 0) & (at < F.col("_ranks")))
+              .select("_row", (F.col("_first") + at % F.col("_sequences")).alias("sequence_id"),
+                      (F.col("_offset") + F.floor(at / F.col("_sequences")) * F.col("length")).cast("long").alias("offset")))
+    return stored.join(placed, "_row").select(*names, "sequence_id", "offset")
