@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import gc
 import tempfile
 import uuid
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -61,6 +63,10 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or configured
 
 
+#: Folder of each table that ``cut_lineage`` has written in this process.
+_written: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` as a parquet table in the shared checkpoint folder
     and continue from that table, with no lineage behind it.
@@ -73,4 +79,26 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     spark = df.sparkSession
     path = f"{checkpoint_dir(spark).rstrip('/')}/kinlink-{uuid.uuid4().hex}"
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    table = spark.read.parquet(path)
+    _written[table] = path
+    return table
+
+
+def discard(*tables: DataFrame) -> None:
+    """Delete tables that ``cut_lineage`` has written and nothing reads any more, and the
+    shuffle files of finished steps.
+
+    Takes the very DataFrames that ``cut_lineage`` returned; others are left alone.  Spark
+    deletes shuffle files once the driver's garbage collector finds them unused, which on a
+    quiet driver can take long, so both collectors are asked to run.
+    """
+    for table in tables:
+        path = _written.pop(table, None)
+        if path:
+            spark = table.sparkSession
+            folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+    if tables:
+        spark = tables[0].sparkSession
+        gc.collect()
+        spark.sparkContext._jvm.System.gc()
