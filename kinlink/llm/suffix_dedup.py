@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 from kinlink.llm.bytetext import SpanHasher, Texts, map_texts
 from kinlink.llm.suffix_array import suffix_array
-from kinlink.session import cut_lineage
+from kinlink.session import cut_lineage, discard
 
 #: Bytes whose hash makes an anchor, and window starts in a block.
 ANCHOR, BLOCK = 24, 8
@@ -170,7 +170,7 @@ def repeated_windows(shared: Sequence[int], before: Sequence[bytes], after: Sequ
 
 
 def search_blocks(blocks: DataFrame) -> DataFrame:
-    """Spans (id, h, start, end without the length) of windows in blocks that come twice."""
+    """Runs (id, h, first, last) of windows in blocks that come twice."""
     strings = blocks.groupBy("shared", "before", "after").agg(F.count(F.lit(1)).alias("n"))
     several = blocks.groupBy("shared").agg(F.count(F.lit(1)).alias("k")).filter("k > 1").select(F.col("shared").alias("_shared"))
     live = strings.join(several, F.col("shared") == F.col("_shared"), "left_semi")
@@ -207,13 +207,18 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
     ``kept``, the bytes that are left."""
     text = F.coalesce(F.col(f"`{text_column}`").cast("string"), F.lit(""))
     keyed = docs.select(F.col(f"`{id_column}`").alias("id"), F.xxhash64(text).alias("h"), text.alias("text"))
-    runs = cut_lineage(marked(cut_lineage(find_anchors(keyed, length))))
+    found = cut_lineage(find_anchors(keyed, length))
+    runs = cut_lineage(marked(found))
+    discard(found)
     same = lambda a, b: a["id"].eqNullSafe(b["id2"]) & (a["h"] == b["h2"])
     by_text = lambda df, *what: df.groupBy(F.col("id").alias("id2"), F.col("h").alias("h2")).agg(*what)
     open_runs = by_text(runs.filter("open"), F.collect_set(F.struct("first", "last", "place")).alias("open"))
     blocks = cut_lineage(cut_blocks(keyed.join(open_runs, same(keyed, open_runs)).select("id", "h", "text", "open"), length))
-    spans = by_text(runs.filter("copied").select("id", "h", "first", "last").unionByName(search_blocks(blocks)),
-                    F.sort_array(F.collect_set(F.struct("first", "last"))).alias("spans"))
+    del open_runs
+    edges = runs.filter("copied").select("id", "h", "first", "last").unionByName(search_blocks(blocks))
+    spans = cut_lineage(by_text(edges, F.sort_array(F.collect_set(F.struct("first", "last"))).alias("spans")))
+    del edges
+    discard(runs, blocks)
     joined = keyed.join(spans, same(keyed, spans), "left").select("id", "text", "spans")
 
     def measure(texts: Texts, rows: pa.RecordBatch) -> dict[str, object]:
