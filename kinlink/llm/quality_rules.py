@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kinlink.llm.bytetext import SPACES, SpanHasher, Texts, byte_flags, chunks, map_texts, window_hashes
+from kinlink.session import cut_lineage
 
 IS_WORD = ~byte_flags(SPACES)
 IS_SYMBOL = byte_flags(b"#*$%&|<>")
@@ -128,9 +129,9 @@ def language_references(docs: DataFrame, rules: Rules = Rules()) -> dict[str | N
                         "item": np.concatenate([np.arange(len(CLASSES)), [0], keys[often].view(np.int64)]).astype(np.int64),
                         "n": np.concatenate([classes[own].sum(axis=0), [n.sum()], n[often]]).astype(np.int64)})
 
-    found = (docs.select(F.col("lang").cast("string").alias("lang"), F.col("text").cast("string").alias("text"))
-             .mapInArrow(count, "lang string, kind int, item long, n long")
-             .groupBy("lang", "kind", "item").agg(F.sum("n").alias("n")))
+    found = cut_lineage(docs.select(F.col("lang").cast("string").alias("lang"), F.col("text").cast("string").alias("text"))
+                        .mapInArrow(count, "lang string, kind int, item long, n long")
+                        .groupBy("lang", "kind", "item").agg(F.sum("n").alias("n")))
     totals = (found.filter("kind = 1 and n >= %d" % rules.min_reference_words)
               .select(F.col("lang").alias("_lang"), F.col("n").alias("words")))
     rows = (found.join(F.broadcast(totals), F.col("lang").eqNullSafe(F.col("_lang")))
