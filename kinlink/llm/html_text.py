@@ -190,13 +190,14 @@ def extract(pages: DataFrame, carry: Sequence[str], html_column: str = "html",
             labelled_pages: int = LABELLED_PAGES) -> DataFrame:
     """The columns ``carry`` of ``pages`` and ``text``, the main text of each page.
 
-    The weights are learned on the driver from ``labelled_pages`` pages, chosen by a
-    hash of their source.
+    The weights are learned on the driver from about ``labelled_pages`` pages, drawn by
+    a hash of their source.
     """
     source = F.col(f"`{html_column}`").cast("string")
-    marked = (pages.select(source.alias("html")).filter(F.lower("html").rlike("<(article|main)\\b"))
-              .orderBy(F.xxhash64("html"), "html").limit(labelled_pages))
-    weights = learn_weights([r["html"] for r in marked.collect()])
+    marked = pages.select(source.alias("html")).filter(F.lower("html").rlike("<(article|main)\\b"))
+    share = labelled_pages / max(1, marked.count())
+    drawn = marked.filter(F.pmod(F.xxhash64("html"), F.lit(1 << 30)) < share * (1 << 30))
+    weights = learn_weights(sorted(r["html"] for r in drawn.collect()))
     kept = [c for c in carry if c != "text"]
     rows = pages.select(*[F.col(f"`{c}`") for c in kept], source.alias("_html"))
     schema = StructType([*rows.schema.fields[:-1], StructField("text", StringType())])

@@ -36,16 +36,19 @@ def propagate(state: DataFrame, shards: int, quota: int, room: dict[int, float],
 
     ``room`` has how many more linked documents a shard could take."""
     spark = state.sparkSession
-    free = spark.createDataFrame([(s, room[s] > 0) for s in range(shards)], "shard int, free boolean")
+    free = spark.createDataFrame([(s, room[s] >= 1) for s in range(shards)], "shard int, free boolean")
     cells = (state.filter("linked").groupBy("group", "shard").agg(F.count(F.lit(1)).alias("n"))
              .join(F.broadcast(free), "shard")
              .withColumn("votes", F.col("n") * F.when(F.col("free"), 1.0).otherwise(FULL_WEIGHT)))
-    ranked = F.reverse(F.sort_array(F.collect_list(F.struct("votes", _draw("group", "shard").alias("tie"), "shard"))))
+    ranked = F.reverse(F.sort_array(F.collect_list(F.struct("votes", _draw("group", "shard").alias("tie"), "shard", "free"))))
+    # a group larger than a shard has one home more than it fills, as others live there too
+    count = f"cast(ceil(n / {quota}) as int) + int(n > {quota})"
     homes = (cells.groupBy("group").agg(F.sum("n").alias("n"), ranked.alias("cells"))
-             .select(F.col("group").alias("_group"), F.expr(f"transform(slice(cells, 1, cast(ceil(n / {quota}) as int)), c -> c.shard)")
-                     .alias("homes")))
-    wish = F.when(F.col("homes").isNull() | F.array_contains("homes", F.col("shard")), F.col("shard")).otherwise(
-        F.element_at("homes", (F.floor(_draw("node", F.lit(turn)) * F.size("homes")) + 1).cast("int")))
+             .select(F.col("group").alias("_group"), F.expr(f"slice(cells, 1, {count})").alias("all"))
+             .selectExpr("_group", "transform(all, c -> c.shard) as homes", "transform(filter(all, c -> c.free), c -> c.shard) as open"))
+    settled = F.col("homes").isNull() | F.array_contains("homes", F.col("shard")) | (F.size("open") == 0)
+    wish = F.when(settled, F.col("shard")).otherwise(
+        F.get("open", F.floor(_draw("node", F.lit(turn)) * F.size("open")).cast("int")))
     wishes = cut_lineage(state.join(homes, F.col("group") == F.col("_group"), "left")
                          .select("node", "group", "linked", "shard", wish.alias("wish")))
     stay, come = dict.fromkeys(range(shards), 0), dict.fromkeys(range(shards), 0)
