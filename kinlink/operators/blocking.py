@@ -143,42 +143,16 @@ def deterministic_pairs(records: DataFrame) -> DataFrame:
     return out.distinct()
 
 
-def session_pair_counts(records: DataFrame) -> dict[int, int]:
-    """Pairs each training session creates, from block sizes (one aggregation)."""
-    union = None
-    for session, parts in TRAINING_SESSIONS:
-        k = keyed(records, parts).select(F.lit(session).alias("session"), _key_string(len(parts)).alias("_key"))
-        union = k if union is None else union.union(k)
-    sizes = union.groupBy("session", "_key").agg(F.count(F.lit(1)).alias("n"))
-    totals = sizes.groupBy("session").agg(F.sum(F.col("n") * (F.col("n") - 1) / 2).alias("pairs"))
-    return {r["session"]: int(r["pairs"] or 0) for r in totals.collect()}
-
-
-def training_pairs(records: DataFrame, max_pairs_per_session: int | None = None, seed: int = 42) -> DataFrame:
-    """(session, id_l, id_r) pairs of the three training blocks.
-
-    By default every pair of every session is produced.  A session keyed on a
-    field with few distinct values (date of birth) creates pairs that grow
-    with the square of the data; with ``max_pairs_per_session`` such a
-    session is formed on a Bernoulli sample of records with rate
-    sqrt(cap / pairs), chosen by a seeded hash of the record id.  Every pair
-    of the session is then kept with the same probability, so agreement
-    pattern shares, and the m estimated from them, stay unbiased, while the
-    pairs enumerated stay near the cap.
+def training_pairs(records: DataFrame) -> DataFrame:
+    """(session, id_l, id_r): every pair of the three training blocks.
+
+    A session keyed on a field with few distinct values (date of birth) creates
+    pairs that grow with the square of the data; ``block_report`` tells how many.
     """
-    rates = {}
-    if max_pairs_per_session:
-        for session, pairs in session_pair_counts(records).items():
-            if pairs > max_pairs_per_session:
-                rates[session] = math.sqrt(max_pairs_per_session / pairs)
-    full = [s for s, _ in TRAINING_SESSIONS if s not in rates]
-    produced = dict(zip(full, block_pairs_many(records, [dict(TRAINING_SESSIONS)[s] for s in full]))) if full else {}
-    for session, rate in rates.items():
-        u = F.pmod(F.xxhash64(F.lit(seed), F.lit(session), "source_record_id"), F.lit(1 << 30)) / F.lit(float(1 << 30))
-        produced[session] = block_pairs(records.filter(u < F.lit(rate)), dict(TRAINING_SESSIONS)[session])
+    produced = block_pairs_many(records, [parts for _, parts in TRAINING_SESSIONS])
     out = None
-    for session, _ in TRAINING_SESSIONS:
-        p = produced[session].select(F.lit(session).alias("session"), "id_l", "id_r")
+    for (session, _), pairs in zip(TRAINING_SESSIONS, produced):
+        p = pairs.select(F.lit(session).alias("session"), "id_l", "id_r")
         out = p if out is None else out.union(p)
     return out
 
@@ -207,6 +181,8 @@ def block_report(records: DataFrame) -> DataFrame:
 
 SKETCH_BUCKETS = 1 << 16
 SKETCH_REPEATS = 3
+#: Three standard deviations of a sketch's sum of squares, as a share of it.
+SKETCH_ERROR = 3 * (2 / SKETCH_BUCKETS) ** 0.5
 
 
 def approx_block_pairs(records: DataFrame, heavy_share: float = 0.01) -> DataFrame:
@@ -217,8 +193,8 @@ def approx_block_pairs(records: DataFrame, heavy_share: float = 0.01) -> DataFra
     ``SKETCH_BUCKETS`` buckets with a +-1 sign, and the squared bucket sums
     estimate it without grouping by the key itself, so the shuffle is bounded
     by rules x sketches x buckets rows (median of three sketches).  All rules
-    share one pass.  Heavy keys are found on a sample and confirmed with
-    exact counts of the few candidates (at most 1 / (0.75 x share) per rule).
+    share one pass.  Rules with few pairs are counted exactly.  Heavy keys are
+    counted exactly among the keys of hash buckets that hold the share.
     """
     spark = records.sparkSession
     keyed_all = None
@@ -236,30 +212,30 @@ def approx_block_pairs(records: DataFrame, heavy_share: float = 0.01) -> DataFra
     f2 = {}
     for r in sketch.collect():  # rules x sketches rows
         f2.setdefault(r["rule"], []).append(r["f2"])
-    totals = {r["rule"]: r["count"] for r in keyed_all.groupBy("rule").count().collect()}
-    n_max = max(totals.values(), default=0)
-    rate = min(1.0, 200_000.0 / n_max) if n_max else 1.0
-    sample = keyed_all.sample(False, rate, seed=7) if rate < 1.0 else keyed_all
-    sample_n = ({r["rule"]: r["count"] for r in sample.groupBy("rule").count().collect()}
-                if rate < 1.0 else totals)
-    factor = 0.75 if rate < 1.0 else 1.0
-    limits = spark.createDataFrame(
-        [(rule, max(1.0, factor * heavy_share * m)) for rule, m in sample_n.items()], "rule int, lim double")
-    candidates = (sample.groupBy("rule", "t").count().join(F.broadcast(limits), "rule")
-                  .filter(F.col("count") >= F.col("lim")).select("rule", "t"))
-    cand_rows = candidates.collect()  # bounded: at most 1 / (0.75 x share) keys per rule
+    # heavy keys: a key with the share has a hash bucket with at least that share
+    bucket = F.pmod(F.xxhash64(F.lit(-1), "t"), F.lit(SKETCH_BUCKETS)).alias("b")
+    loads = keyed_all.groupBy("rule", bucket).count().collect()  # rules x buckets rows
+    totals: dict = {}
+    for r in loads:
+        totals[r["rule"]] = totals.get(r["rule"], 0) + r["count"]
+    full = [(r["rule"], r["b"]) for r in loads if r["count"] >= heavy_share * totals[r["rule"]]]
+    # the sketch is off by up to SKETCH_ERROR of the squares; where pairs are few beside the
+    # records that is too much, and blocks are counted one by one
+    f2 = {idx: sorted(v)[len(v) // 2] for idx, v in f2.items()}
+    few = [idx for idx, v in f2.items() if 0.05 * (v - totals[idx]) < SKETCH_ERROR * v]
     heavy: dict = {}
-    if cand_rows:
-        cand = spark.createDataFrame([(r["rule"], r["t"]) for r in cand_rows], "rule int, t string")
-        exact = keyed_all.join(F.broadcast(cand), ["rule", "t"]).groupBy("rule", "t").count().collect()
-        for r in exact:
-            if r["count"] >= heavy_share * totals.get(r["rule"], 0):
-                heavy.setdefault(r["rule"], []).append(r["t"])
-    rows = []
-    for idx, (rule, _) in enumerate(RULES):
-        n = totals.get(idx, 0)
-        ests = sorted(max(0.0, (v - n) / 2.0) for v in f2.get(idx, [])) or [0.0]
-        rows.append((rule, float(ests[len(ests) // 2]), sorted(heavy.get(idx, []))))
+    if full:
+        shown = spark.createDataFrame(full, "rule int, _b long")
+        exact = (keyed_all.join(F.broadcast(shown), ["rule"]).filter(bucket == F.col("_b")).groupBy("rule", "t").count())
+        limits = F.broadcast(spark.createDataFrame([(k, heavy_share * n) for k, n in totals.items()], "rule int, lim double"))
+        for r in exact.join(limits, "rule").filter("count >= lim").collect():  # at most 1 / share keys a rule
+            heavy.setdefault(r["rule"], []).append(r["t"])
+    pairs = {idx: max(0.0, (v - totals[idx]) / 2.0) for idx, v in f2.items()}
+    if few:
+        blocks = keyed_all.filter(F.col("rule").isin(few)).groupBy("rule", "t").count()
+        counted = blocks.groupBy("rule").agg(F.sum(F.col("count") * (F.col("count") - 1) / 2).alias("pairs"))
+        pairs |= {r["rule"]: float(r["pairs"]) for r in counted.collect()}
+    rows = [(rule, pairs.get(idx, 0.0), sorted(heavy.get(idx, []))) for idx, (rule, _) in enumerate(RULES)]
     return spark.createDataFrame(rows, "rule string, pairs_estimate double, heavy_keys array<string>")
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kinlink.operators.ranking import rank_counts_of, weighted_positions
+from kinlink.session import cut_lineage
 
 # Wealth tier ladder on net wealth: label, floor (inclusive), ceiling (exclusive).
 TIERS = [
@@ -152,14 +153,14 @@ def positions_within(df: DataFrame, group: str, order: list[str], out: str = "po
     cold = df.join(hot, group, "left_anti").withColumn(out, F.row_number().over(w).cast("int"))
     heavy = df.join(hot, group, "left_semi")
     key = F.struct(F.col(group), *[F.col(c) for c in order])
-    keyed = heavy.withColumn("_key", key)
-    rows = weighted_positions(keyed.select("_key").withColumn("_one", F.lit(1)), "_key", "_one")
+    keyed = heavy.withColumn("_place_key", key)
+    rows = weighted_positions(keyed.select("_place_key").withColumn("_place_one", F.lit(1)), "_place_key", "_place_one")
     group_sizes = heavy.groupBy(group).agg(F.count(F.lit(1)).alias("_n"))
-    starts = weighted_positions(group_sizes, group, "_n").select(group, F.col("before").alias("_start"))
-    ranked = (keyed.join(rows.select("_key", "before"), "_key")
+    starts = weighted_positions(group_sizes, group, "_n").select(group, F.col("before").alias("_place_start"))
+    ranked = (keyed.join(rows.select("_place_key", "before"), "_place_key")
               .join(F.broadcast(starts), group)
-              .withColumn(out, (F.col("before") - F.col("_start") + 1).cast("int"))
-              .drop("_key", "before", "_start"))
+              .withColumn(out, (F.col("before") - F.col("_place_start") + 1).cast("int"))
+              .drop("_place_key", "before", "_place_start"))
     return cold.unionByName(ranked)
 
 
@@ -200,16 +201,16 @@ def provenance(linked: DataFrame) -> DataFrame:
                         F.round("match_probability", 6).alias("match_probability"))
 
 
-def primary_location(linked: DataFrame, record_list: DataFrame | None = None) -> DataFrame:
-    """Most common payroll city and postcode per person; ties by first occurrence."""
-    listed = record_list if record_list is not None else linked_record_list(linked)
-    payroll = listed.filter(F.col("record_type") == "PAYROLL")
+def primary_location(linked: DataFrame) -> DataFrame:
+    """Most common payroll city and postcode per person; ties go to the value of the
+    record that comes first in the linked record list."""
+    payroll = linked.filter(F.col("record_type") == "PAYROLL")
     persons = linked.select("master_person_id").distinct()
 
     def most_common(col: str, out: str) -> DataFrame:
         vals = payroll.filter(F.col(col).isNotNull() & (F.col(col) != ""))
         counted = vals.groupBy("master_person_id", col).agg(
-            F.count(F.lit(1)).alias("n"), F.min("position").alias("first"))
+            F.count(F.lit(1)).alias("n"), F.min(F.struct("subsidiary", "source_record_id")).alias("first"))
         return counted.groupBy("master_person_id").agg(
             F.min(F.struct((-F.col("n")).alias("a"), F.col("first").alias("b"), F.col(col).alias("v")))
             .getField("v").alias(out))
@@ -220,20 +221,13 @@ def primary_location(linked: DataFrame, record_list: DataFrame | None = None) ->
 
 def field_agreement(linked: DataFrame) -> DataFrame:
     """Per person and identity field: sorted distinct non-empty values and agreement."""
-    stack = ", ".join(f"'{f}', {i + 1}, `{f}`" for i, f in enumerate(AGREEMENT_FIELDS))
-    long = linked.select("master_person_id",
-                         F.expr(f"stack({len(AGREEMENT_FIELDS)}, {stack}) as (field, field_order, value)"))
-    values = (long.filter(F.col("value").isNotNull() & (F.col("value") != ""))
-              .select("master_person_id", "field", "value").distinct()
-              .groupBy("master_person_id", "field")
-              .agg(F.array_sort(F.collect_list("value")).alias("distinct_values")))
-    fields = linked.sparkSession.createDataFrame(
-        [(f, i + 1) for i, f in enumerate(AGREEMENT_FIELDS)], "field string, field_order int")
-    grid = linked.select("master_person_id").distinct().crossJoin(F.broadcast(fields))
-    out = grid.join(values, ["master_person_id", "field"], "left")
-    dv = F.coalesce(F.col("distinct_values"), F.array().cast("array<string>"))
-    return out.select("master_person_id", "field", "field_order",
-                      (F.size(dv) <= 1).alias("is_consistent"), dv.alias("distinct_values"))
+    values = linked.groupBy("master_person_id").agg(
+        *[F.array_sort(F.collect_set(F.when(F.col(f) != "", F.col(f)))).alias(f) for f in AGREEMENT_FIELDS])
+    fields = F.array(*[F.struct(F.lit(f).alias("field"), F.lit(i + 1).alias("field_order"), F.col(f).alias("v"))
+                       for i, f in enumerate(AGREEMENT_FIELDS)])
+    return (values.select("master_person_id", F.explode(fields).alias("f"))
+            .select("master_person_id", "f.field", "f.field_order", (F.size("f.v") <= 1).alias("is_consistent"),
+                    F.col("f.v").alias("distinct_values")))
 
 
 def showcase(linked: DataFrame) -> DataFrame:
@@ -268,6 +262,8 @@ def asset_share(profiles: DataFrame) -> DataFrame:
 def build_dossiers(profiles: DataFrame, linked: DataFrame) -> DataFrame:
     """The nested dossier of every profile: profile, tier, score, records,
     provenance, primary location and field agreement."""
+    # both inputs are read once for each part of a dossier
+    profiles, linked = cut_lineage(profiles), cut_lineage(linked)
     listed = linked_record_list(linked)
     records = (listed.groupBy("master_person_id")
                .agg(F.array_sort(F.collect_list(F.struct("position", *RECORD_LIST_COLUMNS))).alias("_r"))
@@ -284,6 +280,6 @@ def build_dossiers(profiles: DataFrame, linked: DataFrame) -> DataFrame:
             .join(tiers, "master_person_id")
             .join(wealth_score(profiles), "master_person_id")
             .join(provenance(linked), "master_person_id")
-            .join(primary_location(linked, listed), "master_person_id", "left")
+            .join(primary_location(linked), "master_person_id", "left")
             .join(records, "master_person_id")
             .join(agreement, "master_person_id"))

@@ -54,8 +54,14 @@ class Model:
         return Model(params, prior)
 
 
+def _log2(p: float) -> float:
+    """log2, with the logarithm of an impossible event as minus infinity."""
+    return math.log2(p) if p > 0 else -math.inf
+
+
 def prior_weight(prior: float) -> float:
-    return math.log2(prior / (1.0 - prior))
+    """log2 odds of the prior; infinite when no pair or every pair is a match."""
+    return _log2(prior) - _log2(1.0 - prior)
 
 
 def field_weight(model: Model, field: str) -> Column:
@@ -70,7 +76,7 @@ def field_weight(model: Model, field: str) -> Column:
     if not params:
         return F.lit(0.0)
     top = max(params)
-    weights = [0.0] + [math.log2(params[lv][0] / params[lv][1]) if lv in params else 0.0
+    weights = [0.0] + [_log2(params[lv][0]) - _log2(params[lv][1]) if lv in params else 0.0
                        for lv in range(top + 1)]
     table = F.array(*[F.lit(w) for w in weights])
     return F.coalesce(F.try_element_at(table, (level + 2).cast("int")), F.lit(0.0))
@@ -98,7 +104,8 @@ def score_pairs_tf(vectors: DataFrame, records: DataFrame, tf: DataFrame, model:
                           postcode_key(F.col("postcode")).alias("_pc"))
     tf_ln = tf.filter(F.col("field") == "last_name").select(F.col("value").alias("_ln"), F.col("tf").alias("_tf_ln"))
     tf_pc = tf.filter(F.col("field") == "postcode").select(F.col("value").alias("_pc"), F.col("tf").alias("_tf_pc"))
-    wide = vectors.join(pool, "id_l").join(tf_ln, "_ln", "left").join(tf_pc, "_pc", "left")
+    # frequencies join the records, not the pairs: a common surname meets its row once a record
+    wide = vectors.join(pool.join(tf_ln, "_ln", "left").join(tf_pc, "_pc", "left"), "id_l")
     m_ln = model.params["last_name"][4][0]
     m_pc = model.params["postcode"][4][0]
     weight = F.lit(prior_weight(model.prior))
@@ -171,18 +178,18 @@ def em_step(patterns: DataFrame, model: DataFrame, prior: float) -> DataFrame:
     pattern table.
     """
     m = Model.from_df(model, prior)
-    log_a = F.lit(math.log(prior))
-    log_b = F.lit(math.log(1.0 - prior))
+    log_a = F.lit(_log2(prior))
+    log_b = F.lit(_log2(1.0 - prior))
     for f in FIELDS:
         level = F.col(FIELD_LEVEL[f])
         la = F.lit(0.0)
         lb = F.lit(0.0)
         for lv, (mv, uv) in sorted(m.params.get(f, {}).items()):
-            la = F.when(level == lv, F.lit(math.log(mv))).otherwise(la)
-            lb = F.when(level == lv, F.lit(math.log(uv))).otherwise(lb)
+            la = F.when(level == lv, F.lit(_log2(mv))).otherwise(la)
+            lb = F.when(level == lv, F.lit(_log2(uv))).otherwise(lb)
         log_a = log_a + la
         log_b = log_b + lb
-    w = F.lit(1.0) / (F.lit(1.0) + F.exp(log_b - log_a))
+    w = probability(log_a - log_b)
     weighted = patterns.withColumn("_cw", F.col("pairs") * w)
     new_prior = weighted.agg((F.sum("_cw") / F.sum("pairs")).alias("prior"))
     stack = ", ".join(f"'{f}', `{c}`" for f, c in LEVEL_FIELDS)
@@ -207,7 +214,7 @@ def _em_session(levels, counts, fixed: set, m: dict, u: dict, prior: float,
                 tol: float = 1e-4, max_steps: int = 25) -> dict:
     """EM on one session's (bounded) pattern arrays; returns the updated m."""
     import numpy as np
-    lam = prior
+    lam = min(max(prior, 1e-12), 1 - 1e-12)  # EM needs both kinds of pairs to start from
     n_fields = len(FIELDS)
     m = {f: dict(v) for f, v in m.items()}
     for _ in range(max_steps):

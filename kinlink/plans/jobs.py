@@ -10,14 +10,19 @@ DataFrames and live in ``kinlink.operators``.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinlink.functions import standardise as std
 from kinlink.operators import blocking, compare, dashboard, model, quality, walkthrough
 from kinlink.plans.linkage import LINK_FIELDS, link_records as run_linkage
-from kinlink.session import cut_lineage
+from kinlink.session import checkpoint_dir, cut_lineage
 from kinlink.sources import feeds
+from kinlink.sources.tables import replace_table, write_table
+
+log = logging.getLogger(__name__)
 
 
 def records(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -30,9 +35,36 @@ def records(spark: SparkSession, base_dir: str) -> DataFrame:
     return cut_lineage(feeds.load_records(spark, base_dir))
 
 
-def ingest_records(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Current version of every source record with a known record type."""
-    return feeds.load_records(spark, base_dir)
+def tables_dir(spark: SparkSession) -> str:
+    """Folder of the tables that jobs keep when they are given no other."""
+    return f"{checkpoint_dir(spark).rstrip('/')}/tables"
+
+
+def ingest_records(spark: SparkSession, base_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Current version of every source record with a known record type.
+
+    Replaces the tables ``records`` and ``quarantine`` (rows of unknown type, with the
+    reason) in ``output_dir``."""
+    out = output_dir or tables_dir(spark)
+    kept, quarantined = feeds.ingest_records_with_quarantine(*feeds.read_feeds(spark, base_dir))
+    write_table(quarantined, f"{out}/quarantine")
+    return replace_table(kept, f"{out}/records")
+
+
+def apply_delivery(table: DataFrame, delivery: DataFrame, output_dir: str | None = None) -> DataFrame:
+    """Merge a delivery into the records table and replace ``records`` in ``output_dir`` at
+    once; ``delivery_quarantine`` gets the delivered rows of unknown type."""
+    out = output_dir or tables_dir(table.sparkSession)
+    merged, quarantined = feeds.merge_with_quarantine(table, delivery)
+    write_table(quarantined, f"{out}/delivery_quarantine")
+    return replace_table(merged, f"{out}/records")
+
+
+def store_wealth_profiles(records: DataFrame, clusters: DataFrame, output_dir: str | None = None) -> DataFrame:
+    """Build all wealth profiles and replace the table ``wealth_profiles``."""
+    from kinlink.operators.profile import build_wealth_profiles
+    return replace_table(build_wealth_profiles(records, clusters),
+                         f"{output_dir or tables_dir(records.sparkSession)}/wealth_profiles")
 
 
 def linkage_pool(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -56,9 +88,15 @@ block_surname_postcode = _rule("block_surname_postcode")
 block_initial_surname_dob = _rule("block_initial_surname_dob")
 
 
-def candidate_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Union of the six blocking rules, tagged with the first producing rule."""
-    return blocking.candidate_pairs(records(spark, base_dir))
+def candidate_pairs(spark: SparkSession, base_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Union of the six blocking rules, tagged with the first producing rule.
+
+    Block sizes are reported first, in the table ``block_report`` and the log."""
+    r = records(spark, base_dir)
+    report = replace_table(blocking.block_report(r), f"{output_dir or tables_dir(spark)}/block_report")
+    for row in report.collect():  # one row a rule
+        log.info("%s: %d blocks, the largest of %d records, %d pairs", row["rule"], row["blocks"], row["largest_block"], row["pairs"])
+    return blocking.candidate_pairs(r)
 
 
 def deterministic_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -188,16 +226,18 @@ def pattern_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return model.pattern_counts(compare.comparison_vectors(blocking.training_pairs(r), r))
 
 
-def em_train(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Trained model parameters (field, level, m, u, prior)."""
+def em_train(spark: SparkSession, base_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Trained model parameters (field, level, m, u, prior), kept as the table ``model``."""
     from kinlink.plans.linkage import train_model
     r = records(spark, base_dir).select(*LINK_FIELDS)
-    return train_model(r).to_df(spark)
+    return replace_table(train_model(r).to_df(spark), f"{output_dir or tables_dir(spark)}/model")
+
 
+def link_records(spark: SparkSession, base_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Resolved person id and confidence for every record.
 
-def link_records(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Resolved person id and confidence for every record."""
-    return run_linkage(records(spark, base_dir)).clusters
+    Replaces the tables ``clusters``, ``predictions``, ``model`` and ``linkage_summary``."""
+    return run_linkage(records(spark, base_dir), output_dir=output_dir or tables_dir(spark)).clusters
 
 
 def pairwise_quality(spark: SparkSession, base_dir: str) -> DataFrame:

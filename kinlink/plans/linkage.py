@@ -48,20 +48,12 @@ class LinkageResult:
     summary: DataFrame
 
 
-def train_model(pool: DataFrame, cap: int = 2_000_000, seed: int = 42,
-                max_pairs_per_session: int | None = None) -> model.Model:
-    """Prior, u and m for ``pool`` (the linkage pool of all records).
-
-    ``max_pairs_per_session`` (off by default) bounds the pairs of a training
-    session by forming it on a uniform record sample; see
-    ``blocking.training_pairs``."""
+def train_model(pool: DataFrame, cap: int = 2_000_000, seed: int = 42) -> model.Model:
+    """Prior, u and m for ``pool`` (the linkage pool of all records)."""
     with _stage("prior"):
         n = pool.count()
         prior_row = model.prior_estimate(n, blocking.deterministic_pairs(pool)).first()
-        prior = prior_row["prior"]
-        if prior is None or prior <= 0.0:
-            prior = 1.0 / max(n, 2)
-        prior = min(prior, 0.5)
+        prior = prior_row["prior"] or 0.0  # fewer than two records have no pairs
     with _stage("u"):
         # index the comparison pool itself, so sampled index pairs meet their
         # fields with one join per side
@@ -69,8 +61,7 @@ def train_model(pool: DataFrame, cap: int = 2_000_000, seed: int = 42,
         pairs = blocking.random_index_pairs(pool.sparkSession, n, cap=cap, seed=seed)
         u_table = cut_lineage(model.u_estimate(compare.sampled_vectors(pairs, indexed)))
     with _stage("patterns"):
-        training = compare.comparison_vectors(
-            blocking.training_pairs(pool, max_pairs_per_session=max_pairs_per_session, seed=seed), pool)
+        training = compare.comparison_vectors(blocking.training_pairs(pool), pool)
         patterns = cut_lineage(model.pattern_counts(training))
     with _stage("em"):
         return model.em_train(patterns, u_table, prior)

@@ -86,8 +86,8 @@ def read_feeds(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame
 
 
 def normalised_record_type(raw: Column) -> Column:
-    """Record type as delivered, trimmed and upper-cased."""
-    return F.upper(F.trim(raw))
+    """Record type as delivered, without white space around it and upper-cased."""
+    return F.upper(F.regexp_replace(raw, r"^\s+|\s+$", ""))
 
 
 def unify_feeds(payroll: DataFrame, product: DataFrame) -> DataFrame:
@@ -147,16 +147,23 @@ def linkage_pool(records: DataFrame) -> DataFrame:
                           "date_of_birth", "email", "phone", "address", "city", "postcode")
 
 
-def merge_feed_updates(table: DataFrame, delivery: DataFrame) -> DataFrame:
+def merge_with_quarantine(table: DataFrame, delivery: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Upsert delivered feed rows (records layout) into a records table.
 
-    Delivery rows with an unknown record type are dropped (quarantined); per
-    source_record_id the latest extracted_at among the table row and the
-    delivered rows wins.  Ids only in the table pass through unchanged.
+    Returns (merged records, quarantine).  Delivery rows with an unknown record
+    type go to quarantine; per source_record_id the latest extracted_at among the
+    table row and the delivered rows wins.  Ids only in the table pass through
+    unchanged.
     """
     delivered = delivery.withColumn("record_type", normalised_record_type(F.col("record_type")))
-    delivered, _ = split_quarantine(delivered.select(*RECORD_COLUMNS))
-    return latest_versions(table.select(*RECORD_COLUMNS).unionByName(delivered)).select(*RECORD_COLUMNS)
+    delivered, quarantined = split_quarantine(delivered.select(*RECORD_COLUMNS))
+    merged = latest_versions(table.select(*RECORD_COLUMNS).unionByName(delivered)).select(*RECORD_COLUMNS)
+    return merged, quarantined
+
+
+def merge_feed_updates(table: DataFrame, delivery: DataFrame) -> DataFrame:
+    """The merged records of ``merge_with_quarantine``."""
+    return merge_with_quarantine(table, delivery)[0]
 
 
 def _null_safe_differs(a: Column, b: Column) -> Column:
@@ -206,7 +213,7 @@ def feed_validation_report(payroll: DataFrame, product: DataFrame) -> DataFrame:
     (copies, latest extraction) from window-free aggregates.
     """
     def blank(c: str) -> Column:
-        return F.col(c).isNull() | (F.trim(F.col(c)) == "")
+        return F.col(c).isNull() | (F.col(c) == "")
 
     def per_feed(feed: DataFrame, name: str, amount: str, type_check: Column | None) -> DataFrame:
         cols = feed.columns

@@ -84,5 +84,10 @@ def read_table(spark: SparkSession, table_path: str, fmt: str = "parquet") -> Da
     return spark.read.format(fmt).load(folder)
 
 
+def replace_table(df: DataFrame, table_path: str) -> DataFrame:
+    """Write ``df`` as the table's new version and return the stored rows."""
+    return df.sparkSession.read.parquet(write_table(df, table_path))
+
+
 def table_exists(spark: SparkSession, table_path: str) -> bool:
     return current_version(spark, table_path) is not None

@@ -9,7 +9,7 @@ failure writes the same table again.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinlink.sources.feeds import (PAYROLL_SCHEMA, PRODUCT_SCHEMA, RECORD_COLUMNS, split_quarantine,
@@ -99,6 +99,11 @@ def stream_ingest_records(spark: SparkSession, payroll_path: str, product_path:
     return read_table(spark, records_path).select(*RECORD_COLUMNS)
 
 
+def extract_day(extracted_at: Column) -> Column:
+    """UTC calendar date of a timestamp, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(extracted_at) / 86_400_000_000).cast("int"))
+
+
 def feed_volume_by_day(spark: SparkSession, payroll_path: str, product_path: str, work_dir: str,
                        max_files_per_trigger: int | None = None) -> DataFrame:
     """Rows and distinct records per extraction day, feed and subsidiary.
@@ -112,7 +117,7 @@ def feed_volume_by_day(spark: SparkSession, payroll_path: str, product_path: str
     tagged = (payroll.select(F.lit("payroll").alias("feed"), "subsidiary", "source_record_id", "extracted_at")
               .unionByName(product.select(F.lit("product").alias("feed"), "subsidiary", "source_record_id",
                                           "extracted_at"))
-              .withColumn("extract_day", F.to_date(F.col("extracted_at"))))
+              .withColumn("extract_day", extract_day(F.col("extracted_at"))))
     keys = ["extract_day", "feed", "subsidiary"]
     delivered = tagged.groupBy(*keys).agg(F.count(F.lit(1)).alias("delivered_rows"))
     distinct_ids = (tagged.dropDuplicates(keys + ["source_record_id"])

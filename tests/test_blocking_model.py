@@ -127,17 +127,22 @@ def test_approx_block_pairs_estimate_and_heavy_keys(spark):
     assert len(name_keys) == 7
 
 
-def test_training_session_sampling_bounds_pairs(spark, small_dir):
+def test_training_sessions_have_every_pair(spark, small_dir):
     r = jobs.records(spark, small_dir)
-    counts = blocking.session_pair_counts(r)
-    full = {(x.session, x.id_l, x.id_r) for x in blocking.training_pairs(r).collect()}
-    assert {s: sum(1 for t in full if t[0] == s) for s in counts} == counts
-    cap = max(10, counts[2] // 4)
-    sampled = {(x.session, x.id_l, x.id_r) for x in blocking.training_pairs(r, max_pairs_per_session=cap).collect()}
-    assert sampled <= full
-    for s, n in counts.items():
-        got = sum(1 for t in sampled if t[0] == s)
-        if n <= cap:
-            assert got == n
-        else:
-            assert got < n and got <= 3 * cap
+    got = blocking.training_pairs(r).groupBy("session").count().collect()
+    for row in got:
+        keys = dict(blocking.TRAINING_SESSIONS)[row["session"]]
+        full = r.filter(" and ".join(f"{k} is not null and {k} != ''" for k in keys))
+        sizes = full.groupBy(*keys).count().selectExpr("sum(count * (count - 1) / 2) as pairs").first()
+        assert row["count"] == int(sizes["pairs"])
+
+
+def test_sketch_of_sparse_and_nearly_unique_keys(spark):
+    # phones are rare but repeat, e-mails are all but unique
+    rows = [(f"R{i:05d}", f"F{i}", f"L{i}", f"e{i if i >= 60 else i // 2}@x.org", f"0{i % 6}" if i < 12 else None, None, None)
+            for i in range(30_000)]
+    df = spark.createDataFrame(rows, "source_record_id string, first_name string, last_name string, "
+                                     "email string, phone string, date_of_birth string, postcode string")
+    found = {r.rule: r for r in blocking.approx_block_pairs(df).collect()}
+    assert found["block_email"].pairs_estimate == 30 and found["block_email"].heavy_keys == []
+    assert found["block_phone"].pairs_estimate == 6 and found["block_phone"].heavy_keys == [f"0{k}" for k in range(6)]
