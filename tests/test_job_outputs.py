@@ -177,3 +177,38 @@ def test_day_of_a_delivery_is_utc(spark):
         assert str(df.select(extract_day(F.col("t"))).first()[0]) == "2026-03-01"
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_refresh_resumes_and_notices_new_feeds(spark, small_dir, tmp_path, monkeypatch):
+    from kinlink.plans import refresh
+    calls, broken = [], {"dossiers"}
+
+    def link(records, given_model=None, output_dir=None):
+        calls.append("linkage")
+        refresh.write_table(records.selectExpr("source_record_id", "source_record_id as master_person_id", "1.0D as match_probability"),
+                            f"{output_dir}/clusters")
+
+    def export(name):
+        def run(*_):
+            calls.append(name)
+            if name in broken:
+                raise RuntimeError("stopped here by the test")
+        return run
+
+    monkeypatch.setattr(refresh, "link_records", link)
+    for name in ("dossiers", "directory", "segment_members", "review_queue"):
+        monkeypatch.setattr(refresh.exports, f"export_{name}", export(name))
+    payroll, product = feeds.read_feeds(spark, small_dir)
+    paths = [str(tmp_path / "payroll"), str(tmp_path / "product")]
+    payroll.limit(50).write.parquet(paths[0])
+    product.limit(50).write.parquet(paths[1])
+    go = lambda: refresh.full_refresh(spark, *paths, str(tmp_path / "out"))
+    with pytest.raises(RuntimeError):
+        go()
+    assert calls == ["linkage", "dossiers"]
+    broken.clear()
+    before = go().count()
+    assert calls[2:] == ["dossiers", "directory", "segment_members", "review_queue"]
+    assert go().count() == before and len(calls) == 6
+    product.orderBy("source_record_id").limit(400).write.mode("append").parquet(paths[1])
+    assert go().count() > before and calls[6:8] == ["linkage", "dossiers"]
