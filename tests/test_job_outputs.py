@@ -1,4 +1,4 @@
-"""What jobs keep beside their result, and values that contracts of the feeds fix."""
+"""What jobs keep beside their result, and values of the detail operators."""
 
 from __future__ import annotations
 
