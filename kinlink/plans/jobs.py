@@ -257,6 +257,11 @@ def feed_validation_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return feeds.feed_validation_report(payroll, product)
 
 
+def quarantine_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Feed rows held back by ingest, with the reason."""
+    return feeds.quarantine_report(*feeds.read_feeds(spark, base_dir))
+
+
 def payroll_by_subsidiary(spark: SparkSession, base_dir: str) -> DataFrame:
     return dashboard.payroll_by_subsidiary(records(spark, base_dir))
 

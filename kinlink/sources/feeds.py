@@ -111,6 +111,24 @@ def split_quarantine(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     return kept, quarantined
 
 
+def extract_day(extracted_at: Column) -> Column:
+    """UTC calendar date of a timestamp, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(extracted_at) / 86_400_000_000).cast("int"))
+
+
+def quarantine_report(payroll: DataFrame, product: DataFrame) -> DataFrame:
+    """The feed rows that ingest holds back, as delivered, so that their sources can
+    correct them.  Repeats of a row are one row with their number in ``copies``.
+
+    Payroll rows carry no type of their own and always pass.
+    """
+    kind = normalised_record_type(F.col("record_type"))
+    held = product.filter(kind.isNull() | ~kind.isin(*PRODUCT_TYPES, PAYROLL))
+    rows = held.groupBy(*product.columns).agg(F.count(F.lit(1)).alias("copies"))
+    return rows.select(F.lit("product").alias("feed"), extract_day(F.col("extracted_at")).alias("delivery_date"), "source_record_id",
+                       "extracted_at", "subsidiary", "account_id", "record_type", F.lit("unknown_record_type").alias("reason"), "copies")
+
+
 def latest_versions(rows: DataFrame) -> DataFrame:
     """Keep, per source_record_id, the row with the latest extracted_at.
 

@@ -9,10 +9,10 @@ failure writes the same table again.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kinlink.sources.feeds import (PAYROLL_SCHEMA, PRODUCT_SCHEMA, RECORD_COLUMNS, split_quarantine,
+from kinlink.sources.feeds import (extract_day, PAYROLL_SCHEMA, PRODUCT_SCHEMA, RECORD_COLUMNS, split_quarantine,
                                    unify_feeds)
 from kinlink.sources.tables import read_table, table_exists, write_table
 
@@ -99,11 +99,6 @@ def stream_ingest_records(spark: SparkSession, payroll_path: str, product_path:
     return read_table(spark, records_path).select(*RECORD_COLUMNS)
 
 
-def extract_day(extracted_at: Column) -> Column:
-    """UTC calendar date of a timestamp, whatever the session's time zone."""
-    return F.date_from_unix_date(F.floor(F.unix_micros(extracted_at) / 86_400_000_000).cast("int"))
-
-
 def feed_volume_by_day(spark: SparkSession, payroll_path: str, product_path: str, work_dir: str,
                        max_files_per_trigger: int | None = None) -> DataFrame:
     """Rows and distinct records per extraction day, feed and subsidiary.

@@ -61,6 +61,17 @@ def test_record_type_is_trimmed_of_all_white_space(spark):
     assert [r[0] for r in df.select(feeds.normalised_record_type(F.col("t"))).collect()] == ["MORTGAGE", "MORT GAGE", None]
 
 
+def test_quarantine_report_counts_every_row_held_back(spark, small_dir):
+    payroll, product = feeds.read_feeds(spark, small_dir)
+    one = product.limit(1)
+    odd = [one.withColumn("record_type", F.lit(t).cast("string")) for t in ("\tmortgage ", "Loan ", "Loan ", None)]
+    rows = odd[0].union(odd[1]).union(odd[2]).union(odd[3])
+    got = {(r["record_type"], r["copies"]) for r in feeds.quarantine_report(payroll, rows).collect()}
+    assert got == {("Loan ", 2), (None, 1)}
+    held = feeds.ingest_records_with_quarantine(payroll, product)[1].count()
+    assert (feeds.quarantine_report(payroll, product).agg(F.sum("copies")).first()[0] or 0) == held
+
+
 def test_step_with_impossible_levels(spark):
     params = {f: {lv: (0.0 if lv == 0 else 1.0 / top, 1.0 / (top + 1)) for lv in range(top + 1)} for f, top in model.MAX_LEVEL.items()}
     table = model.Model(params, 0.5).to_df(spark)
