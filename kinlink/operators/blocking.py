@@ -179,6 +179,32 @@ def block_report(records: DataFrame) -> DataFrame:
     return out
 
 
+def blocking_coverage(records: DataFrame) -> DataFrame:
+    """Worth of each rule, and of all together: true matches it finds, finds alone and misses.
+
+    ``person_index`` is the truth.  Each pair carries a bit for every rule that produces it,
+    so one aggregation leaves a row for each combination of rules (63 at most)."""
+    spark = records.sparkSession
+    tagged = None
+    for i, p in enumerate(block_pairs_many(records, [parts for _, parts in RULES])):
+        p = p.withColumn("bit", F.lit(1 << i))
+        tagged = p if tagged is None else tagged.union(p)
+    truth = records.select("source_record_id", "person_index")
+    pairs = (tagged.groupBy("id_l", "id_r").agg(F.bit_or("bit").alias("bits"))
+             .join(truth.toDF("id_l", "person_l"), "id_l").join(truth.toDF("id_r", "person_r"), "id_r"))
+    found = pairs.groupBy("bits").agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("person_l") == F.col("person_r")).alias("true"))
+    rules = spark.createDataFrame([*((name, 1 << i) for i, (name, _) in enumerate(RULES)), ("all", (1 << len(RULES)) - 1)], "rule string, mask int")
+    alone = F.bit_count("bits") == 1
+    totals = rules.join(F.broadcast(found), F.col("bits").bitwiseAND(F.col("mask")) != 0, "left").groupBy("rule").agg(
+        *[F.coalesce(F.sum(c), F.lit(0)).alias(name) for name, c in
+          (("pairs", F.col("n")), ("true_pairs", F.col("true")), ("only_here", F.when(alone, F.col("true"))))])
+    persons = truth.filter("person_index is not null").groupBy("person_index").agg(F.count(F.lit(1)).alias("k"))
+    known = persons.agg(F.coalesce(F.expr("sum(k * (k - 1) div 2)"), F.lit(0)).alias("known"))
+    return totals.crossJoin(known).select(
+        "rule", "pairs", "true_pairs", "only_here", (F.col("known") - F.col("true_pairs")).alias("missed"),
+        F.expr("try_divide(true_pairs, known)").alias("recall"), F.expr("try_divide(true_pairs, pairs)").alias("precision"))
+
+
 SKETCH_BUCKETS = 1 << 16
 SKETCH_REPEATS = 3
 #: Three standard deviations of a sketch's sum of squares, as a share of it.

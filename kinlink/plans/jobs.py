@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from kinlink.functions import standardise as std
 from kinlink.operators import blocking, compare, dashboard, model, quality, walkthrough
-from kinlink.plans.linkage import LINK_FIELDS, link_records as run_linkage
+from kinlink.plans.linkage import LINK_FIELDS, keep_model, link_delivery, link_records as run_linkage
 from kinlink.session import checkpoint_dir, cut_lineage
 from kinlink.sources import feeds
 from kinlink.sources.tables import replace_table, write_table
@@ -240,6 +240,33 @@ def link_records(spark: SparkSession, base_dir: str, output_dir: str | None = No
     return run_linkage(records(spark, base_dir), output_dir=output_dir or tables_dir(spark)).clusters
 
 
+def link_standardised_records(spark: SparkSession, base_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Resolved persons from cleaned fields, rare surnames and postcodes weighing more.
+
+    Replaces the same tables as ``link_records``."""
+    return run_linkage(records(spark, base_dir), output_dir=output_dir or tables_dir(spark), standardised=True).clusters
+
+
+def apply_and_link_delivery(table: DataFrame, delivery: DataFrame, output_dir: str | None = None) -> DataFrame:
+    """Merge a delivery into the records table and link it to the persons of a run over
+    ``table``, which keep their ids.  Replaces ``clusters`` as well as the records."""
+    out = output_dir or tables_dir(table.sparkSession)
+    earlier = run_linkage(table, output_dir=out, standardised=True)
+    return replace_table(link_delivery(apply_delivery(table, delivery, out), earlier), f"{out}/clusters")
+
+
+def linkage_model_report(spark: SparkSession, base_dir: str, run_id: str = "run1", output_dir: str | None = None) -> DataFrame:
+    """Link the records and keep the model under ``run_id`` in the table ``models`` of all runs."""
+    out = output_dir or tables_dir(spark)
+    trained = run_linkage(records(spark, base_dir), output_dir=out).model
+    return keep_model(spark, trained, run_id, f"{out}/models")
+
+
+def blocking_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
+    """True matches that each blocking rule finds, finds alone and misses."""
+    return blocking.blocking_coverage(records(spark, base_dir))
+
+
 def pairwise_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     """Precision/recall of a full linkage run against the truth column."""
     r = records(spark, base_dir)

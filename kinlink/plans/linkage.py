@@ -19,12 +19,14 @@ import time
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kinlink.functions.standardise import standardise_records
 from kinlink.operators import blocking, cluster, compare, model, ranking
 from kinlink.operators.quality import linkage_summary
 from kinlink.session import cut_lineage
+from kinlink.sources.tables import read_table, replace_table, table_exists, write_table
 
 log = logging.getLogger(__name__)
 
@@ -67,6 +69,27 @@ def train_model(pool: DataFrame, cap: int = 2_000_000, seed: int = 42) -> model.
         return model.em_train(patterns, u_table, prior)
 
 
+def linkage_fields(records: DataFrame, standardised: bool = False) -> DataFrame:
+    """The fields that linkage reads, as captured or cleaned of differences in format."""
+    if not standardised:
+        return records.select(*LINK_FIELDS)
+    return standardise_records(records).select(
+        "source_record_id", F.col("first_name_std").alias("first_name"), F.col("last_name_std").alias("last_name"),
+        F.col("dob_date").cast("string").alias("date_of_birth"), F.col("email_std").alias("email"), F.col("phone_std").alias("phone"),
+        F.col("address_std").alias("address"), F.col("postcode_std").alias("postcode"))
+
+
+def score_candidates(pool: DataFrame, trained: model.Model, weigh_frequency: bool = False) -> DataFrame:
+    """Scored candidate pairs with a probability of 0.05 or more.
+
+    With ``weigh_frequency``, agreement on a rare surname or postcode says more than
+    agreement on a common one."""
+    vectors = compare.comparison_vectors(blocking.candidate_pairs(pool), pool)
+    if weigh_frequency:
+        return model.predictions(model.score_pairs_tf(vectors, pool, compare.term_frequency(pool), trained))
+    return model.predictions(model.score_pairs(vectors, trained))
+
+
 def resolve(pool: DataFrame, predictions: DataFrame, threshold: float = 0.75) -> DataFrame:
     """Clusters, person ids and confidences from scored predictions."""
     edges = model.match_edges(predictions, threshold)
@@ -75,29 +98,55 @@ def resolve(pool: DataFrame, predictions: DataFrame, threshold: float = 0.75) ->
     return cluster.record_confidence(ids, predictions)
 
 
-def link_records(records: DataFrame, given_model: model.Model | None = None,
-                 threshold: float = 0.75, output_dir: str | None = None) -> LinkageResult:
+def link_records(records: DataFrame, given_model: model.Model | None = None, threshold: float = 0.75,
+                 output_dir: str | None = None, standardised: bool = False) -> LinkageResult:
     """Link records to persons; optionally write clusters, predictions, model
-    and run summary under ``output_dir`` (each replaced)."""
-    pool = cut_lineage(records.select(*LINK_FIELDS))
+    and run summary under ``output_dir`` (each replaced).
+
+    ``standardised`` links on cleaned fields and weighs surnames and postcodes by how
+    rare they are, so that differences in format cost no matches."""
+    pool = cut_lineage(linkage_fields(records, standardised))
     trained = given_model or train_model(pool)
     with _stage("score"):
-        vectors = compare.comparison_vectors(blocking.candidate_pairs(pool), pool)
-        scored = model.score_pairs(vectors, trained)
-        preds = cut_lineage(model.predictions(scored))
+        preds = cut_lineage(score_candidates(pool, trained, weigh_frequency=standardised))
     with _stage("cluster"):
         clusters = cut_lineage(resolve(pool, preds, threshold))
     summary = linkage_summary(clusters)
     if output_dir:
-        from kinlink.sources.tables import write_table
-        spark = records.sparkSession
         write_table(clusters, f"{output_dir}/clusters")
         write_table(preds, f"{output_dir}/predictions")
-        write_table(trained.to_df(spark), f"{output_dir}/model")
+        write_table(trained.to_df(records.sparkSession), f"{output_dir}/model")
         write_table(summary, f"{output_dir}/linkage_summary")
     return LinkageResult(clusters, preds, trained, summary)
 
 
+def keep_model(spark: SparkSession, trained: model.Model, run_id: str, table_path: str) -> DataFrame:
+    """Add a run's model to the table of all runs' models and return that table.
+
+    ``weight`` is what a level adds to a pair's match weight.  A run that is repeated under
+    the same name replaces its own rows.  The table has 36 rows a run; one writer at a time."""
+    rows = trained.to_df(spark).select(
+        F.lit(run_id).alias("run_id"), "field", "level", "m", "u", F.log2(F.col("m") / F.col("u")).alias("weight"), "prior")
+    if table_exists(spark, table_path):
+        rows = read_table(spark, table_path).filter(F.col("run_id") != run_id).unionByName(rows)
+    return replace_table(rows.coalesce(1), table_path)
+
+
+def link_delivery(records: DataFrame, earlier: LinkageResult, threshold: float = 0.75) -> DataFrame:
+    """Link the records table after a delivery; known persons keep their ids.
+
+    ``earlier`` is a run over cleaned fields.  Its model scores all pairs again, as new
+    records can join persons that were apart.  Returns source_record_id,
+    previous_person_id (null for a new record), master_person_id and match_probability."""
+    pool = cut_lineage(linkage_fields(records, standardised=True))
+    preds = cut_lineage(score_candidates(pool, earlier.model, weigh_frequency=True))
+    components = cut_lineage(cluster.connected_components(pool, model.match_edges(preds, threshold)))
+    named = cut_lineage(cluster.keep_person_ids(components, earlier.clusters))
+    confidence = cluster.record_confidence(named, preds).select("source_record_id", "match_probability")
+    return named.join(confidence, "source_record_id").select(
+        "source_record_id", "previous_person_id", "master_person_id", "match_probability")
+
+
 def linked_clusters(records: DataFrame) -> DataFrame:
     """The cluster assignment C of ``link_records`` with a trained model."""
     return link_records(records).clusters.select(
