@@ -63,22 +63,16 @@ def jaro_winkler(a: str, b: str) -> float:
     return j + prefix * 0.1 * (1.0 - j)
 
 
-def _codes(values: list[str], width: int) -> tuple[np.ndarray, np.ndarray]:
-    """(n x width) code-point matrix padded with -1, and lengths."""
-    n = len(values)
-    out = np.full((n, max(width, 1)), -1, dtype=np.int32)
-    lengths = np.zeros(n, dtype=np.int64)
-    for r, v in enumerate(values):
-        cps = np.frombuffer(v.encode("utf-32-le"), dtype=np.int32)
-        out[r, :len(cps)] = cps
-        lengths[r] = len(cps)
+def _codes(values: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Code-point matrix, a row for each value, padded with -1, and lengths."""
+    lengths = np.fromiter(map(len, values), np.int64, len(values))
+    out = np.full((len(values), max(int(lengths.max()), 1)), -1, dtype=np.int32)
+    out[np.arange(out.shape[1]) < lengths[:, None]] = np.frombuffer("".join(values).encode("utf-32-le", "surrogatepass"), np.int32)
     return out, lengths
 
 
-def _jaro_winkler_block(a: list[str], b: list[str]) -> np.ndarray:
-    n = len(a)
-    A, la = _codes(a, max(len(x) for x in a))
-    B, lb = _codes(b, max(len(x) for x in b))
+def _jaro_winkler_block(A: np.ndarray, la: np.ndarray, B: np.ndarray, lb: np.ndarray) -> np.ndarray:
+    n = len(la)
     wa, wb = A.shape[1], B.shape[1]
     window = np.maximum(0, np.maximum(la, lb) // 2 - 1)
     used_b = np.zeros((n, wb), dtype=bool)
@@ -115,15 +109,33 @@ def _jaro_winkler_block(a: list[str], b: list[str]) -> np.ndarray:
     same = (A[:, :p] == B[:, :p]) & (A[:, :p] >= 0)
     prefix = np.cumprod(same, axis=1).sum(axis=1)
     jw = np.where(j >= 0.7, j + prefix * 0.1 * (1.0 - j), j)
-    equal = np.fromiter((x == y for x, y in zip(a, b)), dtype=bool, count=n)
+    p = min(wa, wb)
+    equal = (la == lb) & (A[:, :p] == B[:, :p]).all(axis=1)
     return np.where(equal, 1.0, jw)
 
 
-def jaro_winkler_batch(a: list[str], b: list[str], block: int = 2048) -> np.ndarray:
+def _highest_possible(A: np.ndarray, la: np.ndarray, B: np.ndarray, lb: np.ndarray) -> np.ndarray:
+    """A bound that no pair's Jaro-Winkler exceeds, from how often each character comes.
+
+    Two strings can't match more characters than they share.  Characters are counted in
+    64 classes; sharing a class only raises the bound."""
+    n, shared = len(la), []
+    for codes in (A, B):
+        row, col = np.nonzero(codes >= 0)
+        shared.append(np.bincount(row * 64 + (codes[row, col] & 63), minlength=n * 64))
+    m = np.minimum(*shared).reshape(n, 64).sum(axis=1)
+    jaro_bound = np.where(m > 0, (m / np.maximum(la, 1) + m / np.maximum(lb, 1) + 1) / 3, 0.0)
+    p = min(4, A.shape[1], B.shape[1])
+    prefix = np.cumprod((A[:, :p] == B[:, :p]) & (A[:, :p] >= 0), axis=1).sum(axis=1)
+    return np.where(la + lb == 0, 1.0, jaro_bound + prefix * 0.1 * (1.0 - jaro_bound) + 1e-9)
+
+
+def jaro_winkler_batch(a: list[str], b: list[str], block: int = 2048, floor: float = 0.0) -> np.ndarray:
     """Vectorised Jaro-Winkler of equal-length lists of non-null strings.
 
     Rows are ordered by length and processed in blocks, so short strings are
-    not padded to the width of the longest string in the batch.
+    not padded to the width of the longest string in the batch.  Pairs that can't
+    reach ``floor`` get 0 without being matched character by character.
     """
     n = len(a)
     out = np.zeros(n)
@@ -133,15 +145,30 @@ def jaro_winkler_batch(a: list[str], b: list[str], block: int = 2048) -> np.ndar
                        kind="stable")
     for start in range(0, n, block):
         idx = order[start:start + block]
-        out[idx] = _jaro_winkler_block([a[k] for k in idx], [b[k] for k in idx])
+        A, la = _codes([a[k] for k in idx])
+        B, lb = _codes([b[k] for k in idx])
+        if floor > 0:
+            near = np.flatnonzero(_highest_possible(A, la, B, lb) >= floor)
+            idx, A, la, B, lb = idx[near], A[near], la[near], B[near], lb[near]
+        if len(idx):
+            out[idx] = _jaro_winkler_block(A, la, B, lb)
     return out
 
 
-@pandas_udf(DoubleType())
-def jaro_winkler_udf(a: pd.Series, b: pd.Series) -> pd.Series:
-    """Column-wise Jaro-Winkler; null when either side is null."""
-    ok = a.notna().to_numpy() & b.notna().to_numpy()
-    out = np.full(len(a), np.nan)
-    if ok.any():
-        out[ok] = jaro_winkler_batch(a[ok].tolist(), b[ok].tolist())
-    return pd.Series(out, dtype="float64")
+def _similarity(floor: float):
+    @pandas_udf(DoubleType())
+    def similarity(a: pd.Series, b: pd.Series) -> pd.Series:
+        ok = a.notna().to_numpy() & b.notna().to_numpy()
+        out = np.full(len(a), np.nan)
+        if ok.any():
+            out[ok] = jaro_winkler_batch(a[ok].tolist(), b[ok].tolist(), floor=floor)
+        return pd.Series(out, dtype="float64")
+
+    return similarity
+
+
+#: Column-wise Jaro-Winkler; null when either side is null.
+jaro_winkler_udf = _similarity(0.0)
+#: The same for callers that only ask whether it reaches 0.70 (or 0.88): lower values may come as 0.
+jaro_winkler_from_70 = _similarity(0.70)
+jaro_winkler_from_88 = _similarity(0.88)

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kinlink.functions.similarity import jaro_winkler_udf
+from kinlink.functions.similarity import jaro_winkler_from_70, jaro_winkler_from_88, jaro_winkler_udf
 from kinlink.functions.standardise import dob_columns
 
 LEVEL_FIELDS = [
@@ -36,15 +36,15 @@ def _missing(c: Column) -> Column:
     return c.isNull() | (c == "")
 
 
-def _jw_if_needed(a: Column, b: Column, needed: Column) -> Column:
+def _jw_if_needed(similarity, a: Column, b: Column, needed: Column) -> Column:
     """Jaro-Winkler only on rows that need it: the UDF receives nulls (and
     skips them without work) where an earlier level has already decided."""
-    return jaro_winkler_udf(F.when(needed, a), F.when(needed, b))
+    return similarity(F.when(needed, a), F.when(needed, b))
 
 
 def name_level(a: Column, b: Column) -> Column:
     """4 equal; 3/2/1 for Jaro-Winkler >= .92/.88/.70; else 0; -1 missing."""
-    jw = _jw_if_needed(a, b, a != b)
+    jw = _jw_if_needed(jaro_winkler_from_70, a, b, a != b)
     return (F.when(_missing(a) | _missing(b), -1).when(a == b, 4).when(jw >= 0.92, 3)
             .when(jw >= 0.88, 2).when(jw >= 0.70, 1).otherwise(0))
 
@@ -74,8 +74,8 @@ def email_level(a: Column, b: Column, la: Column, lb: Column, da: Column, db: Co
     1 same non-empty domain; else 0."""
     differ = (a != b) & (la != lb)
     return (F.when(_missing(a) | _missing(b), -1).when(a == b, 5).when(la == lb, 4)
-            .when(_jw_if_needed(a, b, differ) >= 0.88, 3)
-            .when(_jw_if_needed(la, lb, differ) >= 0.88, 2)
+            .when(_jw_if_needed(jaro_winkler_from_88, a, b, differ) >= 0.88, 3)
+            .when(_jw_if_needed(jaro_winkler_from_88, la, lb, differ) >= 0.88, 2)
             .when((da == db) & (da != ""), 1).otherwise(0))
 
 
@@ -107,7 +107,7 @@ def postcode_level(sa: Column, sb: Column, seca: Column, secb: Column, dista: Co
                    area_a: Column, area_b: Column) -> Column:
     """4 full; 3 sector; 2 district; 1 area (leading letters); else 0."""
     return (F.when(_missing(sa) | _missing(sb), -1).when(sa == sb, 4)
-            .when(seca == secb, 3)
+            .when((seca == secb) & (seca != ""), 3)
             .when((dista == distb) & (dista != ""), 2)
             .when((area_a == area_b) & (area_a != ""), 1).otherwise(0))
 

@@ -119,7 +119,7 @@ def _postcode_level(a: str, b: str) -> str:
     sa, sb = _pc(a), _pc(b)
     aa, ab = f"regexp_extract({sa}, '^[A-Za-z]+', 0)", f"regexp_extract({sb}, '^[A-Za-z]+', 0)"
     return (f"CASE WHEN {_missing(sa)} OR {_missing(sb)} THEN -1 WHEN {sa} = {sb} THEN 4 "
-            f"WHEN {_drop(sa, 2)} = {_drop(sb, 2)} THEN 3 "
+            f"WHEN {_drop(sa, 2)} = {_drop(sb, 2)} AND {_drop(sa, 2)} <> '' THEN 3 "
             f"WHEN {_drop(sa, 3)} = {_drop(sb, 3)} AND {_drop(sa, 3)} <> '' THEN 2 "
             f"WHEN {aa} = {ab} AND {aa} <> '' THEN 1 ELSE 0 END")
 

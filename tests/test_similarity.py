@@ -7,6 +7,8 @@ import random
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+import numpy as np
+
 from kinlink.functions.similarity import jaro, jaro_winkler, jaro_winkler_batch
 
 ALPHABET = "abcdeAB éïŁ'-@."
@@ -61,3 +63,12 @@ def test_batch_mixed_lengths():
     b = random.sample(words, 300)
     got = jaro_winkler_batch(a, b, block=64)
     assert all(abs(jaro_winkler(x, y) - v) < 1e-12 for x, y, v in zip(a, b, got))
+
+
+def test_floor_changes_only_lower_values():
+    rng = np.random.default_rng(7)
+    a, b = (["".join(rng.choice(list("abcé@."), rng.integers(0, 12))) for _ in range(3000)] for _ in range(2))
+    b[:300] = [x[::-1] if k % 2 else x + "b" for k, x in enumerate(a[:300])]
+    exact = jaro_winkler_batch(a, b)
+    for floor in (0.7, 0.88):
+        assert [x for x in zip(exact, jaro_winkler_batch(a, b, floor=floor)) if x[0] >= floor and x[0] != x[1]] == []
