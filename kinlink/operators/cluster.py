@@ -16,7 +16,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kinlink.operators.ranking import dense_rank_of
+from kinlink.operators import ranking
 from kinlink.session import cut_lineage
 
 log = logging.getLogger(__name__)
@@ -28,15 +28,20 @@ def _parent_edges(edges: DataFrame) -> DataFrame:
     return e.filter(F.col("a") != F.col("b")).distinct()
 
 
-def _large_star(d: DataFrame) -> DataFrame:
+def _large_star(d: DataFrame, most_children: int) -> DataFrame:
     """Large star on child->parent edges.
 
     For a node u, m(u) = the smallest of u and its parents (its children are
-    all larger); every child v of u is linked to m(u)."""
+    all larger); every child v of u is linked to m(u).  The children of a node that has
+    very many are spread over several tasks."""
     m = d.groupBy("a").agg(F.min("b").alias("m"))
     children = d.select(F.col("a").alias("v"), F.col("b").alias("u"))
-    out = (children.join(m.withColumnRenamed("a", "u"), "u", "left")
-           .select(F.col("v").alias("a"), F.least(F.coalesce("m", "u"), F.col("u")).alias("b")))
+    m = m.withColumnRenamed("a", "u")
+    if most_children > ranking.HOT_ROWS:
+        met = ranking.join_spread(children, m, "u", children.groupBy("u").agg(F.count(F.lit(1)).alias("rows")), "v")
+    else:
+        met = children.join(m, "u", "left")
+    out = met.select(F.col("v").alias("a"), F.least(F.coalesce("m", "u"), F.col("u")).alias("b"))
     return out.filter(F.col("a") != F.col("b")).distinct()
 
 
@@ -49,10 +54,9 @@ def _small_star(d: DataFrame) -> DataFrame:
 
 
 def _fingerprint(d: DataFrame) -> tuple:
-    """Edge count and an order-free 64-bit hash sum of the edge set."""
-    row = d.agg(F.count(F.lit(1)).alias("n"),
-                F.sum(F.xxhash64("a", "b").cast("decimal(38,0)")).alias("h")).first()
-    return row["n"], row["h"]
+    """Most children of one node, edge count and an order-free 64-bit hash sum of the edge set."""
+    by_parent = d.groupBy("b").agg(F.count(F.lit(1)).alias("n"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)")).alias("h"))
+    return tuple(by_parent.agg(F.coalesce(F.max("n"), F.lit(0)), F.sum("n"), F.sum("h")).first())
 
 
 def component_labels(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
@@ -62,14 +66,14 @@ def component_labels(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     Edges are kept directed from child to smaller parent, which is all both
     star operations need, so no round doubles the edge set.  Converged when a
     round leaves the edge set unchanged, tested by comparing the count and
-    hash sum of the materialised edge sets (one scan each, no join).
+    hash sum of the materialised edge sets (one aggregation each, no join).
     """
     d = cut_lineage(_parent_edges(edges))
     before = _fingerprint(d)
     for rounds in range(1, max_rounds + 1):
         # the large-star result feeds two branches of the small star: keep it
         # for this round only; lineage is cut once per round after the small star
-        after_large = _large_star(d).persist(StorageLevel.MEMORY_AND_DISK)
+        after_large = _large_star(d, before[0]).persist(StorageLevel.MEMORY_AND_DISK)
         after_small = cut_lineage(_small_star(after_large))
         after_large.unpersist()
         after = _fingerprint(after_small)
@@ -103,7 +107,7 @@ def connected_components(records: DataFrame, edges: DataFrame) -> DataFrame:
 
 def master_person_ids(components: DataFrame) -> DataFrame:
     """Number clusters MP00001, MP00002, ... in binary text order of cluster_id."""
-    ranks = dense_rank_of(components, "cluster_id", "_k")
+    ranks = ranking.dense_rank_of(components, "cluster_id", "_k")
     return (components.join(ranks, "cluster_id")
             .select("source_record_id", "cluster_id",
                     F.format_string("MP%05d", F.col("_k")).alias("master_person_id")))
@@ -128,7 +132,7 @@ def keep_person_ids(components: DataFrame, earlier: DataFrame) -> DataFrame:
         F.min(F.struct("to.most", number.alias("number"), "previous_person_id")).getField("previous_person_id").alias("kept"))
     clusters = cut_lineage(joined.select("cluster_id").distinct().join(taken, "cluster_id", "left"))
     highest = before.agg(F.max(number)).first()[0] or 0
-    new = dense_rank_of(clusters.filter("kept is null"), "cluster_id", "_k").select(
+    new = ranking.dense_rank_of(clusters.filter("kept is null"), "cluster_id", "_k").select(
         "cluster_id", F.format_string("MP%05d", F.col("_k") + highest).alias("master_person_id"))
     ids = clusters.filter("kept is not null").select("cluster_id", F.col("kept").alias("master_person_id")).union(new)
     return joined.join(ids, "cluster_id").select("source_record_id", "cluster_id", "previous_person_id", "master_person_id")

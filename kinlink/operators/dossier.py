@@ -11,7 +11,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kinlink.operators.ranking import rank_counts_of, weighted_positions
+from kinlink.operators.ranking import join_spread, rank_counts_of, weighted_positions
 from kinlink.session import cut_lineage
 
 # Wealth tier ladder on net wealth: label, floor (inclusive), ceiling (exclusive).
@@ -75,10 +75,12 @@ def wealth_tier(profiles: DataFrame) -> DataFrame:
 
 def wealth_score(profiles: DataFrame) -> DataFrame:
     """Percentile score 100 x (profiles with smaller net wealth)/(n - 1), 1 decimal."""
-    ranks = rank_counts_of(profiles.select("net_wealth"), "net_wealth")
+    ranks = cut_lineage(rank_counts_of(profiles.select("net_wealth"), "net_wealth"))
     score = F.when(F.col("total") <= 1, F.lit(0.0)).otherwise(
         F.round(F.lit(100.0) * F.col("smaller") / (F.col("total") - 1), 1))
-    return profiles.join(ranks, "net_wealth").select("master_person_id", score.alias("wealth_score"))
+    # everyone without products has the same net wealth of 0
+    scored = join_spread(profiles.select("master_person_id", "net_wealth"), ranks.drop("rows"), "net_wealth", ranks, "master_person_id")
+    return scored.select("master_person_id", score.alias("wealth_score"))
 
 
 def approx_wealth_score(profiles: DataFrame, buckets: int = 1000) -> DataFrame:
@@ -259,11 +261,19 @@ def asset_share(profiles: DataFrame) -> DataFrame:
                            pct("savings").alias("savings_pct"), pct("investments").alias("investments_pct"))
 
 
-def build_dossiers(profiles: DataFrame, linked: DataFrame) -> DataFrame:
+def build_dossiers(profiles: DataFrame, linked: DataFrame, persons: DataFrame | None = None) -> DataFrame:
     """The nested dossier of every profile: profile, tier, score, records,
-    provenance, primary location and field agreement."""
+    provenance, primary location and field agreement.
+
+    ``persons`` (master_person_id) asks for the dossiers of these people only, such as the
+    result of ``showcase``; their scores still compare them with everyone."""
     # both inputs are read once for each part of a dossier
-    profiles, linked = cut_lineage(profiles), cut_lineage(linked)
+    profiles = cut_lineage(profiles)
+    scores = wealth_score(profiles)
+    if persons is not None:
+        persons = cut_lineage(persons.select("master_person_id"))
+        profiles, linked = (df.join(persons, "master_person_id", "left_semi") for df in (profiles, linked))
+    linked = cut_lineage(linked)
     listed = linked_record_list(linked)
     records = (listed.groupBy("master_person_id")
                .agg(F.array_sort(F.collect_list(F.struct("position", *RECORD_LIST_COLUMNS))).alias("_r"))
@@ -278,7 +288,7 @@ def build_dossiers(profiles: DataFrame, linked: DataFrame) -> DataFrame:
     tiers = wealth_tier(profiles).select("master_person_id", "wealth_tier")
     return (profiles
             .join(tiers, "master_person_id")
-            .join(wealth_score(profiles), "master_person_id")
+            .join(scores, "master_person_id")
             .join(provenance(linked), "master_person_id")
             .join(primary_location(linked), "master_person_id", "left")
             .join(records, "master_person_id")

@@ -16,12 +16,31 @@ from pyspark.sql import functions as F
 from kinlink.session import cut_lineage
 
 
+#: Rows with one key that a join leaves to a single task.
+HOT_ROWS = 1_000_000
+
+
+def join_spread(rows: DataFrame, table: DataFrame, key: str, sizes: DataFrame, spread: str) -> DataFrame:
+    """Left join of ``rows`` to ``table``, which has one row a key, with hot keys split.
+
+    ``sizes`` has the key and its number of ``rows``.  A key with more than ``HOT_ROWS``
+    is cut into parts by a hash of the column ``spread``, and its row of ``table`` is
+    copied to each.  No more than one key in ``HOT_ROWS`` rows is hot, so their list is
+    small enough to broadcast."""
+    hot = F.broadcast(sizes.filter(F.col("rows") > HOT_ROWS).select(
+        F.col(key).alias("_hot"), F.ceil(F.col("rows") / HOT_ROWS).cast("int").alias("_parts")))
+    parts = F.coalesce("_parts", F.lit(1))
+    left = rows.join(hot, F.col(key) == F.col("_hot"), "left").withColumn("_part", F.pmod(F.xxhash64(spread), parts).cast("int"))
+    right = table.join(hot, F.col(key) == F.col("_hot"), "left").withColumn("_part", F.explode(F.sequence(F.lit(0), parts - 1)))
+    return left.drop("_hot", "_parts").join(right.drop("_hot", "_parts"), [key, "_part"], "left").drop("_part")
+
+
 def _partitions(df: DataFrame) -> int:
     return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "8")))
 
 
 def weighted_positions(values: DataFrame, key: str, weight: str) -> DataFrame:
-    """For distinct ``key`` values with a ``weight``, return (key, before, total).
+    """For distinct ``key`` values with a ``weight``, return (key, before, total, weight).
 
     ``before`` = sum of weights of strictly smaller keys; ``total`` = sum of all
     weights.  ``values`` must hold each key once.
@@ -44,7 +63,7 @@ def weighted_positions(values: DataFrame, key: str, weight: str) -> DataFrame:
     return (ranged.join(F.broadcast(offset_df), "_pid")
             .select(F.col(key),
                     (F.col("_offset") + F.coalesce(F.sum(weight).over(w_in), F.lit(0))).alias("before"),
-                    F.lit(total).cast("long").alias("total")))
+                    F.lit(total).cast("long").alias("total"), F.col(weight)))
 
 
 def dense_rank_of(df: DataFrame, key: str, out: str = "dense_rank") -> DataFrame:
@@ -55,10 +74,10 @@ def dense_rank_of(df: DataFrame, key: str, out: str = "dense_rank") -> DataFrame
 
 
 def rank_counts_of(df: DataFrame, key: str) -> DataFrame:
-    """(key, smaller, total): rows with a strictly smaller key and all rows."""
+    """(key, smaller, total, rows): rows with a strictly smaller key, all rows and the key's own."""
     counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
     pos = weighted_positions(counts, key, "_n")
-    return pos.select(key, F.col("before").alias("smaller"), "total")
+    return pos.select(key, F.col("before").alias("smaller"), "total", F.col("_n").alias("rows"))
 
 
 def row_index(df: DataFrame, key: str, out: str = "idx") -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import random
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -28,7 +29,9 @@ def union_find(nodes, edges):
     return {n: find(n) for n in nodes}
 
 
-def test_components_match_union_find(spark):
+@pytest.mark.parametrize("hot_rows", [ranking.HOT_ROWS, 10])
+def test_components_match_union_find(spark, monkeypatch, hot_rows):
+    monkeypatch.setattr(ranking, "HOT_ROWS", hot_rows)
     random.seed(11)
     nodes = [f"R{i:05d}" for i in range(400)]
     edges = [(random.choice(nodes), random.choice(nodes)) for _ in range(250)]
@@ -75,7 +78,9 @@ def test_record_confidence(spark):
     assert got == {"a": 0.9, "b": 0.99, "c": 0.99, "d": 1.0, "e": 1.0}
 
 
-def test_wealth_score_equals_percent_rank(spark):
+@pytest.mark.parametrize("hot_rows", [ranking.HOT_ROWS, 100])
+def test_wealth_score_equals_percent_rank(spark, monkeypatch, hot_rows):
+    monkeypatch.setattr(ranking, "HOT_ROWS", hot_rows)
     random.seed(2)
     vals = [(f"P{i:05d}", float(random.choice([0, 0, 0, random.randint(-50, 50)]))) for i in range(3000)]
     v = spark.createDataFrame(vals, "master_person_id string, net_wealth double")
@@ -92,6 +97,16 @@ def test_wealth_score_equals_percent_rank(spark):
     assert all(len(s) == 1 for s in by_value.values())
 
 
+def test_hot_keys_are_spread(spark, monkeypatch):
+    monkeypatch.setattr(ranking, "HOT_ROWS", 50)
+    rows = spark.range(1000).select("id", F.when(F.col("id") < 900, 0).otherwise(F.col("id")).alias("k"))
+    table = rows.groupBy("k").agg(F.count(F.lit(1)).alias("rows"))
+    joined = ranking.join_spread(rows, table, "k", table, "id")
+    assert joined.count() == 1000 and joined.filter("k = 0 and rows = 900").count() == 900
+    keys = [p for p in joined._jdf.queryExecution().optimizedPlan().toString().split("\n") if "Join LeftOuter" in p]
+    assert "_part" in keys[0]
+
+
 def test_single_profile_scores_zero(spark):
     v = spark.createDataFrame([("P1", 5.0)], "master_person_id string, net_wealth double")
     assert dossier.wealth_score(v).first()[1] == 0.0
