@@ -161,6 +161,17 @@ def test_exports_round_trip(spark, small_dir):
     assert probs == sorted(probs)
 
 
+def test_dossiers_of_chosen_people(spark, small_dir):
+    r = jobs.records(spark, small_dir).orderBy("source_record_id").limit(60)
+    linked = profile.linked_records(r, _person_clusters(r))
+    v = profile.wealth_profiles(linked)
+    chosen = dossier.showcase(linked)
+    some = dossier.build_dossiers(v, linked, chosen).collect()
+    scores = {x[0]: x[1] for x in dossier.wealth_score(v).collect()}
+    assert len(some) == 1 and some[0].master_person_id == chosen.first()[0]
+    assert some[0].wealth_score == scores[some[0].master_person_id] and len(some[0].records) == chosen.first()[1]
+
+
 def test_link_records_meets_quality_bound(spark, data_root):
     folder = os.path.join(data_root, "sf0.001")
     r = jobs.records(spark, folder)
