@@ -5,7 +5,7 @@ one a shard of a few megabytes, and finds every benchmark suffix in them by
 binary search: the range of training suffixes that share its first words shrinks
 word by word, which gives the longest verbatim match and all of its places.
 Suffixes that begin with words no benchmark window begins with can't match and
-are left out before sorting.
+are left out before sorting, and so are windows that begin like no suffix.
 
 A benchmark item is found where a window of its words occurs: ``window``
 consecutive words, or all words of a shorter item.  Words are runs of letters,
@@ -28,8 +28,9 @@ from pyspark.sql import functions as F
 from kinlink.llm.bytetext import LOWER, SpanHasher, Texts, byte_flags, chunks, map_texts, window_hashes
 
 IS_WORD = byte_flags([*range(0x30, 0x3A), *range(0x41, 0x5B), *range(0x61, 0x7B), *range(0x80, 0x100)])
-#: Text of benchmark items that one pass over the training texts looks for.
-BLOCK_BYTES = 32 << 20
+#: Characters of benchmark items that one pass over the training texts looks for.
+#: Workers get some 50 bytes for each word of them.
+BLOCK_BYTES = 16 << 20
 
 
 def words_of(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
@@ -39,27 +40,38 @@ def words_of(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
 
 
 class Windows:
-    """The benchmark windows of a block of items, as rows of word hashes."""
+    """The benchmark windows of a block of items: places in one row of word hashes,
+    in the order of the hash of their first ``head`` words."""
 
     def __init__(self, ids: Sequence[str], texts: Sequence[str], window: int):
-        self.ids, rows, items = list(ids), [], []
+        words, starts, sizes, items, at = [np.zeros(0, np.uint64)], [], [], [], 0
         for part in chunks(pa.array(texts, pa.string())):
-            row, words = words_of(part)
+            row, found = words_of(part)
             edges = np.searchsorted(row, np.arange(part.rows + 1))
-            for k in range(part.rows):
-                own = words[edges[k]:edges[k + 1]]
-                size = min(window, len(own))
-                for at in range(len(own) - size + 1 if size else 0):
-                    rows.append(own[at:at + size])
-                    items.append(part.first_row + k)
-        self.items = np.array(items, np.int64)
-        self.size = np.array([len(r) for r in rows], np.int64)
-        self.words = np.zeros((len(rows), window), np.uint64)
-        for k, r in enumerate(rows):
-            self.words[k, :len(r)] = r
-        #: every window begins with so many words at least, and with one of these beginnings
-        self.head = int(min([*self.size, 4])) if rows else 0
-        self.heads = np.unique([window_hashes(r[:self.head], self.head)[0] for r in rows]) if rows else np.zeros(0, np.uint64)
+            size = np.minimum(window, np.diff(edges))[row]
+            whole = np.flatnonzero(np.arange(len(found)) + size <= edges[row + 1])
+            words.append(found)
+            starts.append(at + whole)
+            sizes.append(size[whole])
+            items.append(part.first_row + row[whole])
+            at += len(found)
+        self.ids, self.words = list(ids), np.concatenate(words)
+        start, size, item = (np.concatenate([np.zeros(0, np.int64), *x]) for x in (starts, sizes, items))
+        self.head = int(min(4, size.min())) if len(size) else 0
+        hashes = window_hashes(self.words, self.head)[start] if self.head else np.zeros(0, np.uint64)
+        order = np.argsort(hashes, kind="stable")
+        self.start, self.size, self.items = start[order], size[order], item[order]
+        self.heads, first = np.unique(hashes[order], return_index=True)
+        self.first = np.append(first, len(order))
+
+    def candidates(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where ``words`` go on like the beginning of a window, and the windows that begin so."""
+        hashes = window_hashes(words, self.head)
+        near = np.searchsorted(self.heads, hashes).clip(max=len(self.heads) - 1)
+        at = np.flatnonzero(self.heads[near] == hashes)
+        heads = np.unique(near[at])
+        count = self.first[heads + 1] - self.first[heads]
+        return at, np.repeat(self.first[heads] - np.cumsum(count) + count, count) + np.arange(count.sum())
 
 
 def suffix_array(words: np.ndarray, row: np.ndarray, at: np.ndarray, depth: int) -> np.ndarray:
@@ -72,17 +84,19 @@ def suffix_array(words: np.ndarray, row: np.ndarray, at: np.ndarray, depth: int)
     return at[np.lexsort(columns[::-1])]
 
 
-def search(words: np.ndarray, row: np.ndarray, suffixes: np.ndarray, wanted: Windows) -> tuple[np.ndarray, np.ndarray]:
-    """Range of the suffix array that begins with each whole window."""
-    low = np.zeros(len(wanted.size), np.int64)
-    high = np.full(len(wanted.size), len(suffixes), np.int64)
-    for k in range(wanted.words.shape[1]):
-        live = np.flatnonzero((wanted.size > k) & (low < high))
+def search(words: np.ndarray, row: np.ndarray, suffixes: np.ndarray, wanted: Windows,
+           among: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Range of the suffix array that begins with each whole window of ``among``."""
+    start, size = wanted.start[among], wanted.size[among]
+    low = np.zeros(len(among), np.int64)
+    high = np.full(len(among), len(suffixes), np.int64)
+    for k in range(size.max(initial=0)):
+        live = np.flatnonzero((size > k) & (low < high))
         if not len(live):
             break
         there = np.minimum(suffixes + k, len(words) - 1)
         column = np.where((suffixes + k < len(words)) & (row[there] == row[suffixes]), words[there], 0)
-        target = wanted.words[live, k]
+        target = wanted.words[start[live] + k]
         edges = []
         for right in (False, True):
             a, b = low[live].copy(), high[live].copy()
@@ -145,15 +159,15 @@ def _measure(shared, window: int):
                     covered[edge[k] + a] += 1
                     covered[edge[k] + b + 1] -= 1
         if wanted.head and len(words) >= wanted.head:
-            at = np.flatnonzero(np.isin(window_hashes(words, wanted.head), wanted.heads))
+            at, among = wanted.candidates(words)
             suffixes = suffix_array(words, row, at, window)
-            low, high = search(words, row, suffixes, wanted) if len(at) else (np.zeros(0, int),) * 2
+            low, high = search(words, row, suffixes, wanted, among)
             for k in np.flatnonzero(low < high):
-                places = suffixes[low[k]:high[k]]
+                places, found = suffixes[low[k]:high[k]], among[k]
                 np.add.at(covered, places, 1)
-                np.add.at(covered, places + wanted.size[k], -1)
+                np.add.at(covered, places + wanted.size[found], -1)
                 for r in np.unique(row[places]):
-                    items[r].add(wanted.ids[wanted.items[k]])
+                    items[r].add(wanted.ids[wanted.items[found]])
         inside = np.cumsum(covered[:-1]) > 0
         first, last = inside.copy(), inside.copy()
         new = np.flatnonzero(row[1:] != row[:-1]) + 1
