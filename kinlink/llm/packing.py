@@ -15,6 +15,7 @@ result.  Equal rows are separate documents, each with a place of its own.
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Mapping, Sequence
 from functools import lru_cache
 
@@ -30,6 +31,8 @@ from kinlink.session import cut_lineage
 
 #: How a byte-level vocabulary splits text before it merges bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: White space as ``SPLIT`` has it, and the length of a run that ``SPLIT`` can't go through.
+SPACE, LONG_RUN = r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]", 100_000
 #: Rows that one task numbers at a time.
 BUCKET_ROWS = 10_000
 
@@ -50,6 +53,20 @@ def encoding(vocabulary: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
 
+def token_ids(bpe: tiktoken.Encoding, text: str) -> list[int]:
+    """The ids of ``text``.
+
+    ``SPLIT`` remembers each character of a run of white space, of which it leaves the last
+    one to the word that follows; very long runs would be too much for it and are cut here."""
+    ids, at = [], 0
+    for run in re.finditer(f"{SPACE}{{{LONG_RUN},}}", text):
+        end = run.end() - (run.end() < len(text))
+        ids += bpe.encode(text[at:run.start()], allowed_special="all")
+        ids += bpe._encode_single_piece(text[run.start():end])
+        at = end
+    return ids + bpe.encode(text[at:], allowed_special="all")
+
+
 def token_pieces(docs: DataFrame, carry: Sequence[str], tokenizer_file: str, capacity: int = 1024,
                  end_id: int = 2) -> DataFrame:
     """The pieces of each text: the columns ``carry``, ``piece`` (from 0), ``start``
@@ -64,7 +81,7 @@ def token_pieces(docs: DataFrame, carry: Sequence[str], tokenizer_file: str, cap
     def measure(texts: Texts, rows: pa.RecordBatch) -> dict[str, object]:
         bpe, out = encoding(shared.value), []
         for text in rows.column("_in_text").to_pylist():
-            ids = np.array([*bpe.encode(text or "", allowed_special="all"), end_id], "<u4")
+            ids = np.array([*token_ids(bpe, text or ""), end_id], "<u4")
             cuts = [0, *range(len(ids) % capacity or capacity, len(ids) + 1, capacity)]
             out.append([{"start": a, "length": b - a, "ids": ids[a:b].tobytes()} for a, b in zip(cuts, cuts[1:])])
         return {"all": out}

@@ -100,6 +100,17 @@ def test_packing(spark, docs, texts):
     assert packing.pack(packing.token_pieces(docs.limit(0), ["doc_id"], tokenizer_file())).collect() == []
 
 
+def test_token_ids_of_long_white_space(monkeypatch):
+    vocabulary = Tokenizer.from_file(tokenizer_file())
+    with open(tokenizer_file(), encoding="utf-8") as file:
+        bpe = packing.encoding(file.read())
+    same = lambda text: packing.token_ids(bpe, text) == vocabulary.encode(text, add_special_tokens=False).ids
+    assert same(" " * 1_500_000 + "x") and same("a" + "\n" * 1_500_000)
+    monkeypatch.setattr(packing, "LONG_RUN", 2)
+    rng = random.Random(4)
+    assert all(same("".join(rng.choices(" \n\t ab1.'s\x1f\xa0é", k=25))) for _ in range(500))
+
+
 def test_shards(spark):
     # one group holds a third of all rows, others are pairs
     values = ["same"] * 100 + [f"pair {k // 2}" for k in range(100)] + [f"alone {k}" for k in range(99)] + [None]
