@@ -152,6 +152,13 @@ def best_run(scores: Sequence[float]) -> tuple[int, int]:
     return found
 
 
+def decoded(text: str) -> str:
+    """``text`` with character references as characters.
+
+    Eight digits are beyond all characters already, and Python refuses to read thousands."""
+    return entities.unescape(re.sub(r"(?<=&#)[0-9]{9,}", lambda digits: digits[0].lstrip("0")[:8] or "0", text))
+
+
 def main_text(source: str | None, weights: Mapping[str, float]) -> str:
     """The blocks of a page's main text, with an empty line between them."""
     page = Page(source or "")
@@ -182,7 +189,7 @@ def main_text(source: str | None, weights: Mapping[str, float]) -> str:
                 current.append(" ")
         elif top <= element < page.end[top] and not page.aside[element]:
             current.append(text)
-    joined = (" ".join(entities.unescape("".join(b)).split()) for b in [*blocks, current] if b)
+    joined = (" ".join(decoded("".join(b)).split()) for b in [*blocks, current] if b)
     return "\n\n".join(b for b in joined if b)
 
 
@@ -190,13 +197,13 @@ def extract(pages: DataFrame, carry: Sequence[str], html_column: str = "html",
             labelled_pages: int = LABELLED_PAGES) -> DataFrame:
     """The columns ``carry`` of ``pages`` and ``text``, the main text of each page.
 
-    The weights are learned on the driver from about ``labelled_pages`` pages, drawn by
-    a hash of their source.
+    The weights are learned on the driver from about ``labelled_pages`` different pages,
+    drawn by a hash of their source.
     """
     source = F.col(f"`{html_column}`").cast("string")
     marked = pages.select(source.alias("html")).filter(F.lower("html").rlike("<(article|main)\\b"))
-    share = labelled_pages / max(1, marked.count())
-    drawn = marked.filter(F.pmod(F.xxhash64("html"), F.lit(1 << 30)) < share * (1 << 30))
+    share = labelled_pages / max(1, marked.agg(F.approx_count_distinct(F.xxhash64("html"))).first()[0])
+    drawn = marked.filter(F.pmod(F.xxhash64("html"), F.lit(1 << 30)) < share * (1 << 30)).distinct()
     weights = learn_weights(sorted(r["html"] for r in drawn.collect()))
     kept = [c for c in carry if c != "text"]
     rows = pages.select(*[F.col(f"`{c}`") for c in kept], source.alias("_html"))

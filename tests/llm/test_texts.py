@@ -65,6 +65,10 @@ def test_main_text():
     assert [html_text.main_text(x, weights) for x in (None, "", "<p", "plain words", "<br><img>")] == ["", "", "", "plain words", ""]
 
 
+def test_character_references_of_any_length():
+    assert html_text.decoded("&#65;&#x42;&amp;" + "&#" + "0" * 9000 + "67;" + "&#" + "1" * 9000 + "; &#000000000;") == "AB&C\ufffd \ufffd"
+
+
 def test_pages_table(spark):
     pages = spark.createDataFrame([(1, "<article><p>Some words here</p></article>", "old"), (2, None, "old")], "page_id long, html string, text string")
     assert {tuple(r) for r in html_text.extract(pages, ["page_id", "text"]).collect()} == {(1, "Some words here"), (2, "")}
