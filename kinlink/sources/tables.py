@@ -40,6 +40,13 @@ def read_text(spark: SparkSession, path: str) -> str | None:
     return line
 
 
+def subfolders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders in ``path``, in order; none if it doesn't exist."""
+    _, fs, hpath = _fs(spark, path)
+    found = fs.listStatus(hpath) if fs.exists(hpath) else []
+    return sorted(f.getPath().getName() for f in found if f.isDirectory())
+
+
 def current_version(spark: SparkSession, table_path: str) -> str | None:
     """Folder of the live version of a table, or None when never written."""
     name = read_text(spark, f"{table_path}/_CURRENT")

@@ -2,9 +2,11 @@
 
 Both jobs read the feeds as file streams with the declared schemas, keep
 their progress and state in a checkpoint folder (so a stop and restart
-neither loses nor repeats rows) and upsert into versioned tables with
-``foreachBatch``.  Every upsert is idempotent: a micro-batch replayed after a
-failure writes the same table again.
+neither loses nor repeats rows) and write with ``foreachBatch``.  Every write is
+idempotent: a micro-batch replayed after a failure replaces its own rows.
+
+A micro-batch writes no more than its own rows.  The records table takes them all in
+one rewrite once the delivered files are through.
 """
 
 from __future__ import annotations
@@ -12,9 +14,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kinlink.sources.feeds import (extract_day, PAYROLL_SCHEMA, PRODUCT_SCHEMA, RECORD_COLUMNS, split_quarantine,
-                                   unify_feeds)
-from kinlink.sources.tables import read_table, table_exists, write_table
+from kinlink.sources.feeds import (extract_day, PAYROLL_SCHEMA, PRODUCT_SCHEMA, RECORD_COLUMNS, RECORD_TYPES,
+                                   split_quarantine, unify_feeds)
+from kinlink.sources.tables import current_version, read_table, subfolders, table_exists, write_table
 
 
 def stream_path(spark: SparkSession, path: str) -> str:
@@ -51,6 +53,36 @@ def _upsert(table_path: str, updates: DataFrame, keys: list[str]) -> None:
     write_table(merged, table_path)
 
 
+def keep_batch(rows: DataFrame, folder: str, batch_id: int) -> None:
+    """Add the rows of a micro-batch to the log in ``folder``."""
+    write_table(rows.withColumn("batch_id", F.lit(batch_id).cast("long")), f"{folder}/batch-{batch_id}")
+
+
+def read_batches(spark: SparkSession, folder: str, after: int = -1) -> DataFrame | None:
+    """The logged rows of all micro-batches with an id above ``after``; None if there are none."""
+    batches = [name for name in subfolders(spark, folder) if int(name.removeprefix("batch-")) > after]
+    versions = [v for name in batches if (v := current_version(spark, f"{folder}/{name}"))]
+    return spark.read.parquet(*versions) if versions else None
+
+
+def merge_changes(spark: SparkSession, changes_path: str, records_path: str) -> None:
+    """Take the logged changes that the records table doesn't have yet into it.
+
+    Each record keeps the id of the batch that changed it last, so the highest one tells how
+    far the table has come, also after a stop between the stream and this step."""
+    old = read_table(spark, records_path) if table_exists(spark, records_path) else None
+    done = old.agg(F.max("batch_id")).first()[0] if old is not None else None
+    changes = read_batches(spark, changes_path, after=-1 if done is None else done)
+    if changes is None or (old is not None and changes.isEmpty()):
+        return
+    payload = [c for c in changes.columns if c != "source_record_id"]
+    merged = (changes.groupBy("source_record_id").agg(F.max_by(F.struct(*payload), "batch_id").alias("_v"))
+              .select("source_record_id", "_v.*"))
+    if old is not None:
+        merged = old.join(changes.select("source_record_id"), "source_record_id", "left_anti").unionByName(merged)
+    write_table(merged, records_path)
+
+
 def stream_ingest_records(spark: SparkSession, payroll_path: str, product_path: str, work_dir: str,
                           max_files_per_trigger: int | None = None) -> DataFrame:
     """Process all available feed rows into ``work_dir``/records and return it.
@@ -58,35 +90,27 @@ def stream_ingest_records(spark: SparkSession, payroll_path: str, product_path:
     The current version per source record is a streaming ``max_by``
     aggregation whose state (in the checkpoint) is the latest version seen;
     in update mode each micro-batch emits only the records that changed,
-    which ``foreachBatch`` upserts.  Late rows never win over a newer version
-    and exact repeats change nothing, whatever the batch boundaries.
-    Quarantined rows are appended to ``work_dir``/quarantine.
+    which are logged in ``work_dir``/changes and merged at the end.  Late rows never
+    win over a newer version and exact repeats change nothing, whatever the batch
+    boundaries.  Quarantined rows are logged in ``work_dir``/quarantine; ``read_batches``
+    reads them.
     """
     payroll, product = read_feed_streams(spark, payroll_path, product_path, max_files_per_trigger)
     rows = unify_feeds(payroll, product)
     payload = [c for c in RECORD_COLUMNS if c != "source_record_id"]
-    latest = (rows.filter(F.col("record_type").isin("PAYROLL", "CURRENT_ACCOUNT", "SAVINGS_ACCOUNT",
-                                                    "INVESTMENT", "MORTGAGE"))
+    latest = (rows.filter(F.col("record_type").isin(*RECORD_TYPES))
               .groupBy("source_record_id")
               .agg(F.max_by(F.struct(*payload), F.col("extracted_at")).alias("_v"))
               .select("source_record_id", *[F.col(f"_v.{c}").alias(c) for c in payload]))
-    records_path = f"{work_dir}/records"
-    quarantine_path = f"{work_dir}/quarantine"
+    records_path, changes_path = f"{work_dir}/records", f"{work_dir}/changes"
 
-    def upsert_records(batch: DataFrame, batch_id: int) -> None:
-        _upsert(records_path, batch.select(*RECORD_COLUMNS), ["source_record_id"])
+    def keep_changes(batch: DataFrame, batch_id: int) -> None:
+        keep_batch(batch.select(*RECORD_COLUMNS), changes_path, batch_id)
 
     def keep_quarantine(batch: DataFrame, batch_id: int) -> None:
-        _, quarantined = split_quarantine(batch)
-        tagged = quarantined.withColumn("batch_id", F.lit(batch_id))
-        s = tagged.sparkSession
-        if table_exists(s, quarantine_path):
-            # a replayed batch replaces its own earlier rows
-            old = read_table(s, quarantine_path).filter(F.col("batch_id") != batch_id)
-            tagged = old.unionByName(tagged)
-        write_table(tagged, quarantine_path)
-
-    q1 = (latest.writeStream.outputMode("update").foreachBatch(upsert_records)
+        keep_batch(split_quarantine(batch)[1], f"{work_dir}/quarantine", batch_id)
+
+    q1 = (latest.writeStream.outputMode("update").foreachBatch(keep_changes)
           .option("checkpointLocation", f"{work_dir}/_checkpoints/records")
           .trigger(availableNow=True).start())
     q2 = (rows.writeStream.foreachBatch(keep_quarantine)
@@ -94,6 +118,7 @@ def stream_ingest_records(spark: SparkSession, payroll_path: str, product_path:
           .trigger(availableNow=True).start())
     q1.awaitTermination()
     q2.awaitTermination()
+    merge_changes(spark, changes_path, records_path)
     if not table_exists(spark, records_path):
         return spark.createDataFrame([], rows.schema).select(*RECORD_COLUMNS)
     return read_table(spark, records_path).select(*RECORD_COLUMNS)

@@ -69,11 +69,30 @@ def test_streaming_equals_batch_across_restarts(spark, small_dir, tmp_path):
     ordered_q.filter(F.col("_part") == 2).drop("_part").write.parquet(str(qdir / "batch2"))
     final = streaming.stream_ingest_records(spark, glob_p, glob_q, work, max_files_per_trigger=2)
     assert sorted_rows(final) == sorted_rows(feeds.ingest_records(payroll, product))
+    held = streaming.read_batches(spark, f"{work}/quarantine")
+    assert held.count() == feeds.ingest_records_with_quarantine(payroll, product)[1].count()
     vol = streaming.feed_volume_by_day(spark, glob_p, glob_q, str(tmp_path / "vol"))
     total = vol.agg(F.sum("delivered_rows")).first()[0]
     assert total == payroll.count() + product.count()
 
 
+def test_logged_changes_merge_once_and_in_order(spark, tmp_path):
+    log, table = str(tmp_path / "changes"), str(tmp_path / "records")
+    change = lambda *rows: spark.createDataFrame(rows, "source_record_id string, city string")
+    held = lambda: sorted(tuple(r) for r in read_table(spark, table).collect())
+    streaming.merge_changes(spark, log, table)
+    streaming.keep_batch(change(("a", "old"), ("b", "old")), log, 2)
+    streaming.merge_changes(spark, log, table)
+    # a stop before the merge leaves two batches, one of them written twice
+    streaming.keep_batch(change(("a", "newer")), log, 9)
+    streaming.keep_batch(change(("a", "newer")), log, 9)
+    streaming.keep_batch(change(("a", "newest"), ("c", "new")), log, 10)
+    for _ in range(2):
+        streaming.merge_changes(spark, log, table)
+        assert held() == [("a", "newest", 10), ("b", "old", 2), ("c", "new", 10)]
+    assert len([p for p in os.listdir(table) if p.startswith("v-")]) == 2
+
+
 def test_table_versions_switch_atomically(spark, tmp_path):
     path = str(tmp_path / "t")
     write_table(spark.range(3), path)
