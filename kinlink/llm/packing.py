@@ -59,7 +59,7 @@ def token_ids(bpe: tiktoken.Encoding, text: str) -> list[int]:
     ``SPLIT`` remembers each character of a run of white space, of which it leaves the last
     one to the word that follows; very long runs would be too much for it and are cut here."""
     ids, at = [], 0
-    for run in re.finditer(f"{SPACE}{{{LONG_RUN},}}", text):
+    for run in re.finditer(f"(?<!{SPACE}){SPACE}{{{LONG_RUN},}}", text) if len(text) >= LONG_RUN else ():
         end = run.end() - (run.end() < len(text))
         ids += bpe.encode(text[at:run.start()], allowed_special="all")
         ids += bpe._encode_single_piece(text[run.start():end])
