@@ -8,7 +8,9 @@ The weights come from pages that mark their own main text with an ``article`` or
 The region names the element that holds the content, so that a short paragraph at
 its edge isn't lost.  Parts that are not content by their element or by the words
 of their class, id or role (menus, adverts, comments, forms ...) score nothing and
-are left out of the text, wherever they stand.
+are left out of the text, wherever they stand.  A form or such a word may also be
+around the whole content ("has-sidebar"), so neither rules out an element that holds
+the page's article or most of its words.
 
 A null or empty page, or one without content, has the text "".  Markup that is
 cut off or closes wrongly is read as far as it goes.
@@ -48,13 +50,15 @@ ENDS_PARAGRAPH = BLOCK - {"body", "html", "td", "th", "tr", "tbody", "thead", "t
 ENDS_SAME = frozenset("dd dt li option p td th tr".split())
 #: Elements that never hold main text.
 ASIDE = frozenset(
-    "aside button canvas datalist dialog footer form head input menu nav noscript object select svg template".split())
+    "aside button canvas datalist dialog footer head input menu nav noscript object select svg template".split())
 #: Words in a class, id or role that mark what isn't main text.
 ASIDE_WORDS = frozenset(
     "ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment comments complementary "
     "consent contentinfo cookie cookies copyright discussion disqus footer gdpr masthead menu modal nav navbar navigation "
     "newsletter notice notices pagination popup privacy promo promoted promotion related replies search share sharing "
     "sidebar signup social sponsor sponsored subscribe toolbar widget".split())
+#: Those of them whose parts hold articles and long texts of their own.
+OTHER_TEXTS = frozenset("comment comments discussion disqus promoted related replies sponsored".split())
 CONTENT = ("article", "main")
 KEEP = frozenset((*CONTENT, "html", "body", "p", "h1"))
 
@@ -64,6 +68,8 @@ class Page:
 
     def __init__(self, source: str):
         self.name, self.parent, self.end, self.aside = ["html"], [0], [0], [False]
+        #: forms and elements with aside words, each with whether it has one of ``OTHER_TEXTS``
+        self.doubtful: dict[int, bool] = {}
         #: (element, text or None, tag): a text, or the tag that stands there
         self.parts: list[tuple[int, str | None, str]] = []
         open_now, last = [0], 0
@@ -89,27 +95,59 @@ class Page:
                 self.name.append(tag)
                 self.parent.append(open_now[-1])
                 self.end.append(0)
-                self.aside.append(self.aside[open_now[-1]] or self._is_aside(tag, m[4], open_now))
+                self.aside.append(self.aside[open_now[-1]] or self._is_aside(tag, open_now))
+                if not self.aside[-1] and tag not in KEEP:
+                    words = self._aside_words(m[4])
+                    if words or tag == "form":
+                        self.doubtful[len(self.name) - 1] = not OTHER_TEXTS.isdisjoint(words)
                 open_now.append(len(self.name) - 1)
             self.parts.append((open_now[-1], None, tag))
         if last < len(source):
             self.parts.append((open_now[-1], source[last:], ""))
         self._close(open_now, 0)
+        if self.doubtful:
+            self._rule_out()
 
     def _close(self, open_now: list[int], k: int) -> None:
         for element in open_now[k:]:
             self.end[element] = len(self.name)
         del open_now[k:]
 
-    def _is_aside(self, tag: str, attributes: str, open_now: Sequence[int]) -> bool:
-        if tag in ASIDE:
-            return True
+    def _is_aside(self, tag: str, open_now: Sequence[int]) -> bool:
         if tag == "header":  # a site's header, but not that of the article itself
             return not any(self.name[k] in CONTENT for k in open_now)
-        if tag in KEEP or "=" not in attributes:
-            return False
-        return any(not ASIDE_WORDS.isdisjoint(re.split(r"[^a-z]+", "".join(filter(None, a)).lower()))
-                   for a in ATTRIBUTE.findall(attributes))
+        return tag in ASIDE or tag == "label" and any(self.name[k] == "form" for k in open_now)
+
+    @staticmethod
+    def _aside_words(attributes: str) -> set[str]:
+        if "=" not in attributes:
+            return set()
+        return {word for a in ATTRIBUTE.findall(attributes) for word in re.split(r"[^a-z]+", "".join(a).lower())} & ASIDE_WORDS
+
+    def _rule_out(self) -> None:
+        """Make the doubtful elements aside, but for those that hold the content."""
+        words, around = [0] * len(self.name), [0] * len(self.name)
+        for element, text, _ in self.parts:
+            if text and not self.aside[element]:
+                words[element] += len(text.split())
+        for k in range(len(words) - 1, 0, -1):
+            words[self.parent[k]] += words[k]
+        #: whether an element is in comments or the like that are the smaller part of the page
+        other = [False] * len(self.name)
+        for k in range(1, len(words)):
+            around[k] = around[self.parent[k]] + (k in self.doubtful)
+            other[k] = other[self.parent[k]] or self.doubtful.get(k, False) and 2 * words[k] <= words[0]
+        # of several articles, the page's own is the one in the fewest doubtful elements
+        found = [k for k, name in enumerate(self.name) if name in CONTENT and words[k] and not other[k]]
+        own = min(found, key=lambda k: (around[k], -words[k], k), default=None)
+        for k, other_texts in self.doubtful.items():
+            if own is not None and k < own < self.end[k]:
+                continue
+            apart = own is not None and not own < k < self.end[own]
+            share = words[k] / max(1, words[0])
+            self.aside[k] = apart and other_texts or share <= (0.9 if apart or other_texts else 0.5)
+        for k in range(1, len(words)):
+            self.aside[k] = self.aside[k] or self.aside[self.parent[k]]
 
     def content(self) -> int | None:
         """The outermost element with most of the words among those that mark main text."""

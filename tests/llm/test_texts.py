@@ -65,6 +65,26 @@ def test_main_text():
     assert [html_text.main_text(x, weights) for x in (None, "", "<p", "plain words", "<br><img>")] == ["", "", "", "plain words", ""]
 
 
+@pytest.mark.parametrize("around", [
+    "form", 'div class="site has-sidebar"', 'div class="no-sidebar"', 'div id="search-results"', 'div class="comments-open"'])
+@pytest.mark.parametrize("content", ["article", "main", "div"])
+def test_main_text_inside_forms_and_marked_elements(around, content):
+    weights = html_text.learn_weights(["<body><nav><a>Home</a></nav><article><p>Some words of text</p></article></body>"] * 3)
+    page = f"""<body><{around}><nav><a>Home</a></nav><div class="sidebar">Read this too</div>
+      <{content}><p>The text of this page has more words than all that stands around it.</p></{content}>
+      <form><label>Name</label><input><button>Send</button></form><label>Mail</label>
+      <div id="comments"><article class="comment">I like it</article></div></{around.split()[0]}></body>"""
+    page = page if around == "form" else page.replace("<label>Mail</label>", "")
+    assert html_text.main_text(page, weights) == "The text of this page has more words than all that stands around it."
+
+
+def test_long_comments_are_no_main_text():
+    weights = html_text.learn_weights(["<body><nav><a>Home</a></nav><article><p>Some words of text</p></article></body>"] * 3)
+    comments = '<div id="comments">' + '<article class="comment"><p>I like this and write a lot about it</p></article>' * 30 + "</div>"
+    page = f'<div class="has-sidebar"><article><p>A short text.</p></article>{comments}</div>'
+    assert html_text.main_text(page, weights) == "A short text."
+
+
 def test_character_references_of_any_length():
     assert html_text.decoded("&#65;&#x42;&amp;" + "&#" + "0" * 9000 + "67;" + "&#" + "1" * 9000 + "; &#000000000;") == "AB&C\ufffd \ufffd"
 
