@@ -6,11 +6,15 @@ The weights come from pages that mark their own main text with an ``article`` or
 ``main`` element: what stands inside more often than outside scores higher.
 
 The region names the element that holds the content, so that a short paragraph at
-its edge isn't lost.  Parts that are not content by their element or by the words
-of their class, id or role (menus, adverts, comments, forms ...) score nothing and
-are left out of the text, wherever they stand.  A form or such a word may also be
-around the whole content ("has-sidebar"), so neither rules out an element that holds
-the page's article or most of its words.
+its edge isn't lost.  On pages that don't mark their main text, headlines and short
+blocks may stand in elements of their own, so all around the region counts too, but
+for menus: blocks whose words are mostly links.
+
+Parts that are not content by their element or by the words of their class, id or
+role (menus, adverts, comments, forms ...) score nothing and are left out of the text,
+wherever they stand.  A form or such a word may also be around the whole content
+("has-sidebar"), so neither rules out an element that holds the page's article or most
+of its words.
 
 A null or empty page, or one without content, has the text "".  Markup that is
 cut off or closes wrongly is read as far as it goes.
@@ -60,6 +64,10 @@ ASIDE_WORDS = frozenset(
 #: Those of them whose parts hold articles and long texts of their own.
 OTHER_TEXTS = frozenset("comment comments discussion disqus promoted related replies sponsored".split())
 CONTENT = ("article", "main")
+#: Elements whose links are headlines, not menus.
+HEADLINES = ("h1", "h2")
+#: Elements that a menu may stand in; a part of a list goes with its list.
+MENUS = BLOCK - {"dd", "dt", "li", "tr"}
 KEEP = frozenset((*CONTENT, "html", "body", "p", "h1"))
 
 
@@ -149,6 +157,26 @@ class Page:
         for k in range(1, len(words)):
             self.aside[k] = self.aside[k] or self.aside[self.parent[k]]
 
+    def leave_out_menus(self, region: int) -> None:
+        """Make blocks aside that neither hold ``region`` nor stand in it and are mostly links."""
+        words, links = [0] * len(self.name), [0] * len(self.name)
+        headline, linked = [False] * len(self.name), [False] * len(self.name)
+        for k in range(1, len(linked)):
+            headline[k] = headline[self.parent[k]] or self.name[k] in HEADLINES
+            linked[k] = (linked[self.parent[k]] or self.name[k] == "a") and not headline[k]
+        for element, text, _ in self.parts:
+            if text and not self.aside[element]:
+                n = len(text.split())
+                words[element] += n
+                links[element] += n * linked[element]
+        for k in range(len(words) - 1, 0, -1):
+            words[self.parent[k]] += words[k]
+            links[self.parent[k]] += links[k]
+        for k in range(1, len(words)):
+            if not region <= k < self.end[region]:
+                menu = self.name[k] in MENUS and not k < region < self.end[k] and 2 * links[k] > words[k]
+                self.aside[k] = self.aside[k] or self.aside[self.parent[k]] or menu
+
     def content(self) -> int | None:
         """The outermost element with most of the words among those that mark main text."""
         found = [k for k, name in enumerate(self.name) if name in CONTENT and not self.aside[k]]
@@ -215,7 +243,11 @@ def main_text(source: str | None, weights: Mapping[str, float]) -> str:
     while above[-1]:
         above.append(page.parent[above[-1]])
     marked = [k for k in above if page.name[k] in CONTENT]
-    top = marked[-1] if marked else next((k for k in above if page.name[k] in ("section", "div", "td", "body", "html")), 0)
+    if marked:
+        top = marked[-1]
+    else:
+        page.leave_out_menus(next((k for k in above if page.name[k] in ("section", "div", "td", "body", "html")), 0))
+        top = 0
 
     blocks, current = [], []
     for element, text, tag in page.parts:

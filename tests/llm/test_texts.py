@@ -78,6 +78,16 @@ def test_main_text_inside_forms_and_marked_elements(around, content):
     assert html_text.main_text(page, weights) == "The text of this page has more words than all that stands around it."
 
 
+def test_main_text_in_several_blocks():
+    weights = {"": 0.9, "?": -3.0}
+    page = """<body><div><a>Home</a> <a>All the news of today</a></div><div class="x"><div><h1><a>A headline</a></h1></div>
+      <div>Opening words.</div><div><p>The longest block has many more words than all of the others, and so it has the best run.</p></div>
+      <div>Last words.</div><ul><li><a>More</a><li><a>Next page</a></ul></div><div>The end.</div><div class="footer">us</div></body>"""
+    assert html_text.main_text(page, weights).split("\n\n") == [
+        "A headline", "Opening words.", "The longest block has many more words than all of the others, and so it has the best run.",
+        "Last words.", "The end."]
+
+
 def test_long_comments_are_no_main_text():
     weights = html_text.learn_weights(["<body><nav><a>Home</a></nav><article><p>Some words of text</p></article></body>"] * 3)
     comments = '<div id="comments">' + '<article class="comment"><p>I like this and write a lot about it</p></article>' * 30 + "</div>"
