@@ -39,7 +39,7 @@ OTHER = {
     "local_phone": r"(?<!\+[0-9]{1,3} ?)\([0-9]{2,5}\) ?[0-9]{3,4}[ -]?[0-9]{3,4}(?![0-9])",
     "national_number": r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])",
     "bank_account": r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}[A-Z0-9]{11,30}(?![A-Za-z0-9])",
-    "secret": r"(?<![A-Za-z0-9_/+-])(?=[A-Za-z_/+-]*[0-9])(?=[0-9_/+-]*[A-Za-z])[A-Za-z0-9_/+-]{20,200}(?![A-Za-z0-9_/+-])",
+    "secret": r"(?<![A-Za-z0-9_/+-])(?=[A-Za-z_/+-]*+[0-9])(?=[0-9_/+-]*+[A-Za-z])[A-Za-z0-9_/+-]{20,}+",
 }
 #: A text without this character can't hold the kind.
 NEEDS = {"email": "@", "phone": "+", "local_phone": "("}

@@ -132,6 +132,14 @@ def test_personal_data(spark):
     assert personal_data.find(documents(spark, []), ["doc_id"]).collect() == []
 
 
+def test_secrets_of_any_length(spark):
+    # these tokens are made up for the test
+    tokens = [("eyJ0aB3_x-" * 1000)[:n] for n in (19, 20, 200, 201, 342, 9000)]
+    texts = [f'auth token = "{t}"' for t in tokens]
+    found = {r["doc_id"]: [tuple(s) for s in r["spans"]] for r in personal_data.find(documents(spark, texts), ["doc_id"]).collect()}
+    assert found == {k: [("secret", 14, 14 + len(t))] if len(t) >= 20 else [] for k, t in enumerate(tokens)}
+
+
 def test_quality_model_on_unseen_documents(spark):
     rng = np.random.default_rng(3)
     words = np.array("the river walks quietly under green hills while birds sing of rain and far towns".split())
