@@ -126,6 +126,26 @@ def test_shards(spark):
     assert len(by_text["same"]) <= 6 and sum(len(s) > 1 for t, s in by_text.items() if t != "same") <= 5
 
 
+def test_shards_keep_small_groups_beside_a_large_one(spark):
+    # a third of all rows have one text, and the others are pairs, so that no row without neighbours can give way
+    values = ["same"] * 1334 + [f"pair {k // 2}" for k in range(2666)]
+    docs = spark.createDataFrame([*enumerate(values)], "doc_id long, text string")
+    rows = sharding.shard_texts(docs, shards=20).collect()
+    by_text = defaultdict(set)
+    for r in rows:
+        by_text[values[r["doc_id"]]].add(r["shard"])
+    assert sorted((r["shard"], r["slot"]) for r in rows) == [(s, k) for s in range(20) for k in range(200)]
+    assert len(by_text["same"]) <= 8 and sum(len(s) > 1 for t, s in by_text.items() if t != "same") <= 20
+
+
+def test_shards_of_few_rows(spark):
+    for values in (["a"], ["a"] * 7, ["a"] * 3 + ["b"] * 2 + ["c"], ["a"] * 5 + ["b"] * 4):
+        rows = sharding.shard_texts(spark.createDataFrame([*enumerate(values)], "doc_id long, text string"), shards=4).collect()
+        share = [len(values) // 4 + (s < len(values) % 4) for s in range(4)]
+        assert sorted((r["shard"], r["slot"]) for r in rows) == [(s, k) for s in range(4) for k in range(share[s])]
+        assert {r["doc_id"] for r in rows} == {*range(len(values))}
+
+
 def test_pipeline_stages(spark, data_root):
     folder = os.path.join(data_root, "sf0.001")
     documents = spark.read.parquet(f"{folder}/documents.parquet")
