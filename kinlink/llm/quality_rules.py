@@ -109,8 +109,8 @@ def language_references(docs: DataFrame, rules: Rules = Rules()) -> dict[str | N
     """Histograms of each language, over all of its texts.
 
     The driver gets a few hundred rows a language: the classes and the common
-    words.  A word is counted where it has half of ``common_share`` among the
-    words that one worker sees of the language at a time, so no common word is missed.
+    words.  Every word is counted in all texts before the common ones are chosen, so
+    references don't depend on how the texts are split over workers.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -122,12 +122,11 @@ def language_references(docs: DataFrame, rules: Rules = Rules()) -> dict[str | N
                 for lang in set(langs):
                     own = np.array([x == lang for x in langs])
                     keys, n = np.unique(words[own[row]], return_counts=True)
-                    often = n >= max(2, rules.common_share / 2 * n.sum())
-                    kinds = [0] * len(CLASSES) + [1] + [2] * int(often.sum())
+                    kinds = np.repeat(np.arange(3, dtype=np.int32), [len(CLASSES), 1, len(keys)])
                     yield pa.RecordBatch.from_pydict({
                         "lang": pa.array([lang] * len(kinds), pa.string()), "kind": pa.array(kinds, pa.int32()),
-                        "item": np.concatenate([np.arange(len(CLASSES)), [0], keys[often].view(np.int64)]).astype(np.int64),
-                        "n": np.concatenate([classes[own].sum(axis=0), [n.sum()], n[often]]).astype(np.int64)})
+                        "item": np.concatenate([np.arange(len(CLASSES)), [0], keys.view(np.int64)]).astype(np.int64),
+                        "n": np.concatenate([classes[own].sum(axis=0), [n.sum()], n]).astype(np.int64)})
 
     found = cut_lineage(docs.select(F.col("lang").cast("string").alias("lang"), F.col("text").cast("string").alias("text"))
                         .mapInArrow(count, "lang string, kind int, item long, n long")

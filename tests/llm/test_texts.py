@@ -43,6 +43,14 @@ def test_rules_reject_another_make_up(spark):
     assert {r["doc_id"] for r in quality_rules.keep_good(docs, rules).collect()} == set(range(60))
 
 
+def test_references_do_not_depend_on_partitions(spark):
+    texts = ["river " + " ".join(f"w{k}x{i}" for i in range(99)) for k in range(40)]
+    docs = spark.createDataFrame([(t, "en") for t in texts], "text string, lang string")
+    rules = quality_rules.Rules(min_reference_words=1000)
+    one, many = (quality_rules.language_references(docs.repartition(n), rules)["en"] for n in (1, 40))
+    assert len(one["common"]) == 1 and all(np.array_equal(one[k], many[k]) for k in one)
+
+
 def test_benchmark_words(spark, monkeypatch):
     item = "One two three four five six seven eight nine ten eleven twelve thirteen fourteen"
     docs = documents(spark, ["start " + item.upper() + " end", item[:40], "short-item here", None, "", "clean text " * 50])
