@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kinlink.llm import (decontaminate, html_text, line_dedup, packing, personal_data, quality_model, quality_rules,
+from kinlink.llm import (decontaminate, exact_dedup, html_text, line_dedup, packing, personal_data, quality_model, quality_rules,
                          sharding, simhash, suffix_dedup)
 
 VOCABULARY = "byte_bpe_50k.json"
@@ -94,3 +94,17 @@ def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
     found = suffix_dedup.remove_repeats(_table(spark, folder, "documents"), length=200)
     return found.select("doc_id", "n_bytes", (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
                         F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def equal_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Which document stays for each text.
+
+    The half with the smaller ids is the first batch, the rest is screened against it."""
+    docs = _table(spark, folder, "documents")
+    middle = docs.agg(F.percentile_approx("doc_id", F.lit(0.5))).first()[0]
+    later = F.coalesce(F.col("doc_id") > F.lit(middle), F.lit(False))
+    batches, snapshots = [docs.filter(~later), docs.filter(later)], []
+    for batch in batches:
+        snapshots.append(exact_dedup.add_batch(batch, snapshots))
+    first, second = (exact_dedup.members(batch, snapshot, snapshots) for batch, snapshot in zip(batches, snapshots))
+    return first.union(second).select(F.col("id").alias("doc_id"), "keep_id", "group_size", "kept", F.col("digest").alias("text_sha256"))
