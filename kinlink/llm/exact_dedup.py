@@ -30,6 +30,8 @@ from kinlink.session import cut_lineage
 #: Digests in one filter: about a megabyte.
 BUCKET_ROWS = 1 << 20
 FEWEST_BUCKETS = 64
+#: Most digests that are broadcast to the texts: some 200 MB.  More of them meet in a shuffle.
+BROADCAST_ROWS = 1 << 20
 
 
 @dataclass
@@ -100,8 +102,9 @@ def add_batch(docs: DataFrame, earlier: Sequence[Snapshot], id_column: str = "do
     own = cut_lineage(own.select(digest(F.col("text")).alias("digest"), "text", "first_id", "rows"))
     found = own.select("digest", "first_id", F.lit(0).alias("batch"), F.col("first_id").alias("keep_id")).limit(0)
     for batch, snapshot in enumerate(earlier):
-        # a written table has a known size, so Spark broadcasts the digests while they are few
         passed = cut_lineage(screen(own, snapshot))
+        if passed.count() <= BROADCAST_ROWS:
+            passed = F.broadcast(passed)
         there = snapshot.texts.join(passed, "digest", "left_semi").select("digest", "text", F.col("first_id").alias("keep_id"))
         same = own.join(passed, "digest", "left_semi").join(there, ["digest", "text"])
         found = found.union(same.select("digest", "first_id", F.lit(batch).alias("batch"), "keep_id"))

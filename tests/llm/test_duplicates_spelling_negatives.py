@@ -26,8 +26,9 @@ def weak(text):
     return F.lpad(F.hex(F.length(text) % 3), 16, "0")
 
 
-@pytest.mark.parametrize("digest", [exact_dedup.sha256, weak])
-def test_equal_texts_of_three_batches(spark, digest, monkeypatch):
+@pytest.mark.parametrize("digest, broadcast", [(exact_dedup.sha256, 1000), (exact_dedup.sha256, 0), (weak, 1000)])
+def test_equal_texts_of_three_batches(spark, digest, broadcast, monkeypatch):
+    monkeypatch.setattr(exact_dedup, "BROADCAST_ROWS", broadcast)
     monkeypatch.setattr(skew, "FEWEST_ROWS", 3)  # so that the common text counts as a large key
     rng = random.Random(1)
     texts = [rng.choice(["same  text", "same text", "same\ttext\n", "", None, "é" * 3000, f"t {rng.randint(0, 30)}"]) for _ in range(120)]
