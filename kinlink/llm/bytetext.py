@@ -11,7 +11,7 @@ from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructField, StructType
@@ -135,6 +135,11 @@ def window_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
     return mix(out)
 
 
+def whole_row(docs: DataFrame, but: Sequence[str] = ()) -> Column:
+    """All columns of ``docs`` in one, ``row``, in which their names clash with no other."""
+    return F.struct(*[F.col(f"`{c}`") for c in docs.columns if c not in but]).alias("row")
+
+
 def map_texts(docs: DataFrame, carry: Sequence[str], name: str, fields: str,
               measure: Callable[[Texts, pa.RecordBatch], dict[str, object]],
               also: Sequence[str] = (), text: str = "text") -> DataFrame:

@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kinlink.llm.bytetext import LOWER, SpanHasher, Texts, byte_flags, chunks, map_texts, window_hashes
+from kinlink.llm.bytetext import LOWER, SpanHasher, Texts, byte_flags, chunks, map_texts, whole_row, window_hashes
 
 IS_WORD = byte_flags([*range(0x30, 0x3A), *range(0x41, 0x5B), *range(0x61, 0x7B), *range(0x80, 0x100)])
 #: Characters of benchmark items that one pass over the training texts looks for.
@@ -185,5 +185,5 @@ def _measure(shared, window: int):
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 13, one_in: int = 20) -> DataFrame:
     """The documents that are not contaminated, with their own columns."""
-    found = find(docs, docs.columns, benchmark, window=window, one_in=one_in)
-    return found.filter("not overlap.contaminated").select(*[F.col(f"`{c}`") for c in docs.columns if c != "overlap"])
+    found = find(docs.select("text", whole_row(docs)), ["row"], benchmark, window=window, one_in=one_in)
+    return found.filter("not overlap.contaminated").select("row.*")

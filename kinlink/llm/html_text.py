@@ -40,7 +40,7 @@ LABELLED_PAGES = 2000
 RAW = "script|style|textarea|title|xmp|noembed|noframes|iframe"
 TOKEN = re.compile(
     rf"<!--(?s:.*?)(?:-->|\Z)|<({RAW})\b[^>]*>(?s:.*?)(?:</\1\s*>|\Z)"
-    r"""|<(/?)([a-z][^\s/>]*)((?:[^"'>]|"[^"]*"|'[^']*')*+)>|<[/!?a-z][^>]*(?:>|\Z)""", re.IGNORECASE)
+    r"""|<(/?)([a-z][^\s/>]*)((?:=\s*"[^"]*"|=\s*'[^']*'|[^>])*+)>|<[/!?a-z][^>]*(?:>|\Z)""", re.IGNORECASE)
 ATTRIBUTE = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 #: Elements without an end tag.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -61,7 +61,11 @@ ASIDE_WORDS = frozenset(
     "consent contentinfo cookie cookies copyright discussion disqus footer gdpr masthead menu modal nav navbar navigation "
     "newsletter notice notices pagination popup privacy promo promoted promotion related replies search share sharing "
     "sidebar signup social sponsor sponsored subscribe toolbar widget".split())
-#: Those of them whose parts hold articles and long texts of their own.
+#: Parts of a name that say nothing of what an element holds.
+PLAIN_WORDS = frozenset(
+    "area bar block body box button buttons container content form icons inner item items js left link links list module "
+    "outer panel posts right section site slot top unit wrap wrapper".split())
+#: Those of ``ASIDE_WORDS`` whose parts hold articles and long texts of their own.
 OTHER_TEXTS = frozenset("comment comments discussion disqus promoted related replies sponsored".split())
 CONTENT = ("article", "main")
 #: Elements whose links are headlines, not menus.
@@ -81,6 +85,8 @@ class Page:
         #: (element, text or None, tag): a text, or the tag that stands there
         self.parts: list[tuple[int, str | None, str]] = []
         open_now, last = [0], 0
+        self.opened = Counter(["html"])  # open elements of each name
+        self.blocks = [0]  # places of the open blocks among the open elements
         for m in TOKEN.finditer(source):
             if m.start() > last:
                 self.parts.append((open_now[-1], source[last:m.start()], ""))
@@ -89,26 +95,27 @@ class Page:
             if not tag:
                 continue
             if m[2]:
-                for k in range(len(open_now) - 1, 0, -1):
-                    if self.name[open_now[k]] == tag:
-                        self._close(open_now, k)
-                        break
+                if self.opened[tag] > (tag == "html"):
+                    self._close(open_now, next(k for k in range(len(open_now) - 1, 0, -1) if self.name[open_now[k]] == tag))
             elif tag not in VOID:
                 if tag in ENDS_PARAGRAPH and self.name[open_now[-1]] == "p" or tag in ENDS_SAME and self.name[open_now[-1]] == tag:
                     self._close(open_now, len(open_now) - 1)
                 elif tag in ENDS_PARAGRAPH:  # a paragraph that bold text or the like has left open
-                    k = next((k for k in range(len(open_now) - 1, 0, -1) if self.name[open_now[k]] in BLOCK), 0)
+                    k = self.blocks[-1]
                     if k and self.name[open_now[k]] == "p":
                         self._close(open_now, k)
                 self.name.append(tag)
                 self.parent.append(open_now[-1])
                 self.end.append(0)
-                self.aside.append(self.aside[open_now[-1]] or self._is_aside(tag, open_now))
+                self.aside.append(self.aside[open_now[-1]] or self._is_aside(tag))
                 if not self.aside[-1] and tag not in KEEP:
-                    words = self._aside_words(m[4])
+                    words = self._aside_words(m[4], within=any(self.opened[c] for c in CONTENT))
                     if words or tag == "form":
                         self.doubtful[len(self.name) - 1] = not OTHER_TEXTS.isdisjoint(words)
                 open_now.append(len(self.name) - 1)
+                self.opened[tag] += 1
+                if tag in BLOCK:
+                    self.blocks.append(len(open_now) - 1)
             self.parts.append((open_now[-1], None, tag))
         if last < len(source):
             self.parts.append((open_now[-1], source[last:], ""))
@@ -119,18 +126,28 @@ class Page:
     def _close(self, open_now: list[int], k: int) -> None:
         for element in open_now[k:]:
             self.end[element] = len(self.name)
+            self.opened[self.name[element]] -= 1
+        while self.blocks and self.blocks[-1] >= k:
+            self.blocks.pop()
         del open_now[k:]
 
-    def _is_aside(self, tag: str, open_now: Sequence[int]) -> bool:
+    def _is_aside(self, tag: str) -> bool:
         if tag == "header":  # a site's header, but not that of the article itself
-            return not any(self.name[k] in CONTENT for k in open_now)
-        return tag in ASIDE or tag == "label" and any(self.name[k] == "form" for k in open_now)
+            return not any(self.opened[c] for c in CONTENT)
+        return tag in ASIDE or tag == "label" and self.opened["form"] > 0
 
     @staticmethod
-    def _aside_words(attributes: str) -> set[str]:
+    def _aside_words(attributes: str, within: bool) -> set[str]:
+        """The aside words in an element's names.  Within an article or main, where "notice-board"
+        may name a section, a name counts only if no other part of it says something else."""
         if "=" not in attributes:
             return set()
-        return {word for a in ATTRIBUTE.findall(attributes) for word in re.split(r"[^a-z]+", "".join(a).lower())} & ASIDE_WORDS
+        found: set[str] = set()
+        for name in (name for a in ATTRIBUTE.findall(attributes) for name in "".join(a).lower().split()):
+            parts = set(re.findall("[a-z]+", name))
+            if not within or parts <= ASIDE_WORDS | PLAIN_WORDS:
+                found |= parts & ASIDE_WORDS
+        return found
 
     def _rule_out(self) -> None:
         """Make the doubtful elements aside, but for those that hold the content."""
@@ -179,13 +196,13 @@ class Page:
 
     def content(self) -> int | None:
         """The outermost element with most of the words among those that mark main text."""
-        found = [k for k, name in enumerate(self.name) if name in CONTENT and not self.aside[k]]
-        words = Counter()
+        words = [0] * len(self.name)
         for element, text, _ in self.parts:
-            if text and found:
-                for k in found:
-                    if k <= element < self.end[k]:
-                        words[k] += len(text.split())
+            if text:
+                words[element] += len(text.split())
+        for k in range(len(words) - 1, 0, -1):
+            words[self.parent[k]] += words[k]
+        found = [k for k, name in enumerate(self.name) if name in CONTENT and not self.aside[k]]
         return max(found, key=lambda k: (words[k], -k)) if found else None
 
 

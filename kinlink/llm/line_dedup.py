@@ -18,6 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kinlink.llm.bytetext import whole_row
 from kinlink.session import cut_lineage
 
 LINES = "split(_text, '\\n', -1)"
@@ -76,7 +77,7 @@ def remove_repeats(docs: DataFrame, carry: Sequence[str], id_column: str = "doc_
 def drop_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """``docs`` with repeated lines gone from their texts; a document that loses all
     its text is dropped."""
-    out = remove_repeats(docs, [c for c in docs.columns if c != text_column], id_column, text_column)
-    left = out.filter((F.col("lines.removed") == 0) | (F.trim("lines.text") != ""))
-    return left.select(*[F.col("lines.text").alias(c) if c == text_column else F.col(f"`{c}`")
-                         for c in docs.columns if c != "lines"])
+    rows = docs.select(F.col(f"`{id_column}`").alias("id"), F.col(f"`{text_column}`").alias("text"), whole_row(docs, but=[text_column]))
+    out = remove_repeats(rows, ["row"], "id", "text")
+    left = out.filter((F.col("lines.removed") == 0) | F.col("lines.text").rlike("[^\\x20\\x09-\\x0D]"))
+    return left.select(*[F.col("lines.text").alias(c) if c == text_column else F.col("row")[c].alias(c) for c in docs.columns])

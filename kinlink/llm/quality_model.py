@@ -46,10 +46,12 @@ def passages(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     opening = np.flatnonzero(np.diff(of, prepend=-1))
     begin = np.append(np.repeat(texts.bounds[:-1], n_passages), len(data))
     begin[of[opening]] = starts[opening]
-    size = np.maximum(np.diff(begin), 1)
+    end = begin[1:].copy()
+    end[first[1:] - 1] = texts.bounds[1:]  # not where the next text's first word begins
+    size = np.maximum(end - begin[:-1], 1)
     for k, values in enumerate(KINDS):
         sums = np.concatenate([[0], np.cumsum(byte_flags(values)[data], dtype=np.int64)])
-        out[:, k] = np.diff(sums[begin]) / size
+        out[:, k] = (sums[end] - sums[begin[:-1]]) / size
     words = np.bincount(of, minlength=total)
     n = np.maximum(words, 1)
     hashes = SpanHasher(data)(starts, ends)

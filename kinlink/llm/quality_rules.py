@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kinlink.llm.bytetext import SPACES, SpanHasher, Texts, byte_flags, chunks, map_texts, window_hashes
+from kinlink.llm.bytetext import SPACES, SpanHasher, Texts, byte_flags, chunks, map_texts, whole_row, window_hashes
 from kinlink.session import cut_lineage
 
 IS_WORD = ~byte_flags(SPACES)
@@ -44,8 +44,7 @@ class Rules:
     """Thresholds.
 
     A text is judged by a histogram only from ``min_bytes`` bytes or ``min_words_judged``
-    words on, and only if its language has ``min_reference_words`` words in the
-    corpus.  A word is common from the share ``common_share`` of a language on.
+    words on.  A word is common from the share ``common_share`` of a language on.
     """
 
     min_words: int = 50
@@ -54,7 +53,6 @@ class Rules:
     max_word_distance: float = 0.27
     min_bytes: int = 200
     min_words_judged: int = 100
-    min_reference_words: int = 5000
     common_share: float = 0.004
 
 
@@ -131,7 +129,7 @@ def language_references(docs: DataFrame, rules: Rules = Rules()) -> dict[str | N
     found = cut_lineage(docs.select(F.col("lang").cast("string").alias("lang"), F.col("text").cast("string").alias("text"))
                         .mapInArrow(count, "lang string, kind int, item long, n long")
                         .groupBy("lang", "kind", "item").agg(F.sum("n").alias("n")))
-    totals = (found.filter("kind = 1 and n >= %d" % rules.min_reference_words)
+    totals = (found.filter("kind = 1 and n > 0")
               .select(F.col("lang").alias("_lang"), F.col("n").alias("words")))
     rows = (found.join(F.broadcast(totals), F.col("lang").eqNullSafe(F.col("_lang")))
             .filter((F.col("kind") < 2) | (F.col("n") >= rules.common_share * F.col("words")))
@@ -197,5 +195,5 @@ def judge(docs: DataFrame, carry: Sequence[str], rules: Rules = Rules()) -> Data
 
 def keep_good(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
     """The documents that no rule rejects, with their own columns."""
-    judged = judge(docs, docs.columns, rules)
-    return judged.filter("verdict.kept").select(*[F.col(f"`{c}`") for c in docs.columns if c != "verdict"])
+    judged = judge(docs.select("text", "lang", whole_row(docs)), ["row"], rules)
+    return judged.filter("verdict.kept").select("row.*")

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from kinlink.llm.bytetext import Texts, map_texts
+from kinlink.llm.bytetext import Texts, map_texts, whole_row
 from kinlink.operators.cluster import component_labels
 from kinlink.session import cut_lineage
 
@@ -112,12 +112,13 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", shingle: int = 3
 def keep_one(docs: DataFrame, id_column: str = "doc_id", shingle: int = 3, distance: int = 2) -> DataFrame:
     """One document of each component, the one with the smallest id (any one of
     equal ids; one without an id only if none has one), with its own columns."""
-    stored = cut_lineage(fingerprints(docs, docs.columns, shingle).withColumn("_row", F.monotonically_increasing_id()))
+    rows = docs.select("text", whole_row(docs), F.col(f"`{id_column}`").alias("id"))
+    stored = cut_lineage(fingerprints(rows, ["row", "id"], shingle).withColumn("number", F.monotonically_increasing_id()))
     prints = stored.select(F.col("simhash.bits").alias("bits"), F.struct(
-        F.col(id_column).isNull().alias("none"), F.col(id_column).alias("id"), F.col("_row").alias("row")).alias("who"))
+        F.col("id").isNull().alias("none"), "id", "number").alias("who"))
     labels = components(prints, distance)
     first = prints.groupBy("bits").agg(F.min("who").alias("who"))
     kept = (first.join(labels, F.col("bits") == F.col("node"), "left")
             .groupBy(F.coalesce("label", "bits").alias("label")).agg(F.min("who").alias("who"))
-            .select(F.col("who.row").alias("_row")))
-    return stored.join(kept, "_row", "left_semi").select(*[F.col(f"`{c}`") for c in docs.columns if c != "simhash"])
+            .select("who.number"))
+    return stored.join(kept, "number", "left_semi").select("row.*")

@@ -39,14 +39,14 @@ def test_rules_reject_another_make_up(spark):
     clean = [" ".join(rng.choice(words, 150)) + f" {k}." for k in range(60)]
     shouted = " ".join(w.upper() + "!!" for w in clean[0].split())
     docs = spark.createDataFrame([(k, t, "en") for k, t in enumerate([*clean, shouted])], "doc_id long, text string, lang string")
-    rules = quality_rules.Rules(min_reference_words=1000, max_repeat_percent=100)
+    rules = quality_rules.Rules(max_repeat_percent=100)
     assert {r["doc_id"] for r in quality_rules.keep_good(docs, rules).collect()} == set(range(60))
 
 
 def test_references_do_not_depend_on_partitions(spark):
     texts = ["river " + " ".join(f"w{k}x{i}" for i in range(99)) for k in range(40)]
     docs = spark.createDataFrame([(t, "en") for t in texts], "text string, lang string")
-    rules = quality_rules.Rules(min_reference_words=1000)
+    rules = quality_rules.Rules()
     one, many = (quality_rules.language_references(docs.repartition(n), rules)["en"] for n in (1, 40))
     assert len(one["common"]) == 1 and all(np.array_equal(one[k], many[k]) for k in one)
 
