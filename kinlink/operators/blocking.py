@@ -114,6 +114,26 @@ def block_pairs_many(records: DataFrame, rules: list[list[str]]) -> list[DataFra
     return out
 
 
+def pairs_with(changed: DataFrame, records: DataFrame) -> DataFrame:
+    """Candidate pairs (id_l < id_r) of ``records`` in which at least one is of ``changed``.
+
+    Each rule joins the keys of the changed records to all keys, so the pairs grow with the
+    change and not with the table.  A block beyond ``SALT_ROWS`` records is split."""
+    rules = [parts for _, parts in RULES]
+    heavy = cut_lineage(heavy_keys(records, rules))
+    out = None
+    for idx, parts in enumerate(rules):
+        kcols = [f"k{i}" for i in range(len(parts))]
+        salts = heavy.filter(F.col("_rule") == idx).select("_key", "_s")
+        few, all_ = (keyed(t, parts).withColumn("_key", _key_string(len(parts))).join(salts, "_key", "left").withColumn("_s", F.coalesce("_s", F.lit(1)))
+                     for t in (changed, records))
+        left = few.select(F.col("source_record_id").alias("x"), *kcols, F.explode(F.sequence(F.lit(0), F.col("_s") - 1)).alias("_salt"))
+        right = all_.select(F.col("source_record_id").alias("y"), *kcols, F.pmod(F.xxhash64("source_record_id"), F.col("_s")).cast("int").alias("_salt"))
+        met = left.join(right, [*kcols, "_salt"]).filter("x <> y").select(F.least("x", "y").alias("id_l"), F.greatest("x", "y").alias("id_r"))
+        out = met if out is None else out.union(met)
+    return out.distinct()
+
+
 def block_pairs(records: DataFrame, parts: list[str]) -> DataFrame:
     """Unordered pairs (id_l < id_r) of distinct records with equal non-empty keys."""
     return block_pairs_many(records, [parts])[0]

@@ -113,14 +113,14 @@ def master_person_ids(components: DataFrame) -> DataFrame:
                     F.format_string("MP%05d", F.col("_k")).alias("master_person_id")))
 
 
-def keep_person_ids(components: DataFrame, earlier: DataFrame) -> DataFrame:
+def keep_person_ids(components: DataFrame, earlier: DataFrame, highest: int | None = None) -> DataFrame:
     """Person ids for new clusters that carry on the ids of an earlier run.
 
     ``components`` has source_record_id and cluster_id, ``earlier`` source_record_id and
     master_person_id.  An earlier id goes to the cluster with most of its records (then to
     the one with the smallest record id).  A cluster that gets several keeps the one it has
     most records of (then the lowest); the others retire.  Clusters without one are
-    numbered on from the highest earlier id.
+    numbered on from the highest earlier id, or from ``highest`` if other ids exist.
     """
     before = earlier.select("source_record_id", F.col("master_person_id").alias("previous_person_id"))
     joined = cut_lineage(components.join(before, "source_record_id", "left"))
@@ -131,7 +131,8 @@ def keep_person_ids(components: DataFrame, earlier: DataFrame) -> DataFrame:
     taken = offers.groupBy(F.col("to.cluster_id").alias("cluster_id")).agg(
         F.min(F.struct("to.most", number.alias("number"), "previous_person_id")).getField("previous_person_id").alias("kept"))
     clusters = cut_lineage(joined.select("cluster_id").distinct().join(taken, "cluster_id", "left"))
-    highest = before.agg(F.max(number)).first()[0] or 0
+    if highest is None:
+        highest = before.agg(F.max(number)).first()[0] or 0
     new = ranking.dense_rank_of(clusters.filter("kept is null"), "cluster_id", "_k").select(
         "cluster_id", F.format_string("MP%05d", F.col("_k") + highest).alias("master_person_id"))
     ids = clusters.filter("kept is not null").select("cluster_id", F.col("kept").alias("master_person_id")).union(new)

@@ -97,13 +97,18 @@ def score_pairs(vectors: DataFrame, model: Model) -> DataFrame:
             .withColumn("match_probability", probability(F.col("match_weight"))))
 
 
-def score_pairs_tf(vectors: DataFrame, records: DataFrame, tf: DataFrame, model: Model) -> DataFrame:
+def score_pairs_tf(vectors: DataFrame, records: DataFrame, tf: DataFrame, model: Model, unseen: dict[str, float] | None = None) -> DataFrame:
     """Scores where exact last-name / postcode agreement uses the value's
-    frequency in place of u: log2(m / tf)."""
+    frequency in place of u: log2(m / tf).
+
+    ``unseen`` gives the frequency of last_name and postcode values that ``tf`` doesn't have."""
     pool = records.select(F.col("source_record_id").alias("id_l"), F.col("last_name").alias("_ln"),
                           postcode_key(F.col("postcode")).alias("_pc"))
     tf_ln = tf.filter(F.col("field") == "last_name").select(F.col("value").alias("_ln"), F.col("tf").alias("_tf_ln"))
     tf_pc = tf.filter(F.col("field") == "postcode").select(F.col("value").alias("_pc"), F.col("tf").alias("_tf_pc"))
+    seen_ln, seen_pc = F.col("_tf_ln"), F.col("_tf_pc")
+    if unseen:
+        seen_ln, seen_pc = F.coalesce(seen_ln, F.lit(unseen["last_name"])), F.coalesce(seen_pc, F.lit(unseen["postcode"]))
     # frequencies join the records, not the pairs: a common surname meets its row once a record
     wide = vectors.join(pool.join(tf_ln, "_ln", "left").join(tf_pc, "_pc", "left"), "id_l")
     m_ln = model.params["last_name"][4][0]
@@ -112,9 +117,9 @@ def score_pairs_tf(vectors: DataFrame, records: DataFrame, tf: DataFrame, model:
     for f in FIELDS:
         w = field_weight(model, f)
         if f == "last_name":
-            w = F.when(F.col("last_name_level") == 4, F.log2(F.lit(m_ln) / F.col("_tf_ln"))).otherwise(w)
+            w = F.when(F.col("last_name_level") == 4, F.log2(F.lit(m_ln) / seen_ln)).otherwise(w)
         if f == "postcode":
-            w = F.when(F.col("postcode_level") == 4, F.log2(F.lit(m_pc) / F.col("_tf_pc"))).otherwise(w)
+            w = F.when(F.col("postcode_level") == 4, F.log2(F.lit(m_pc) / seen_pc)).otherwise(w)
         weight = weight + w
     return wide.select("id_l", "id_r", weight.alias("match_weight"),
                        probability(weight).alias("match_probability"))
