@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinlink.functions import standardise as std
-from kinlink.operators import blocking, compare, dashboard, model, quality, walkthrough
-from kinlink.plans.linkage import LINK_FIELDS, keep_model, link_delivery, link_records as run_linkage
+from kinlink.operators import blocking, compare, dashboard, model, quality, split, walkthrough
+from kinlink.plans.linkage import LINK_FIELDS, keep_model, link_delivery, link_records as run_linkage, linkage_fields
 from kinlink.session import checkpoint_dir, cut_lineage
 from kinlink.sources import feeds
 from kinlink.sources.tables import replace_table, write_table
@@ -247,6 +247,16 @@ def link_standardised_records(spark: SparkSession, base_dir: str, output_dir: st
     return run_linkage(records(spark, base_dir), output_dir=output_dir or tables_dir(spark), standardised=True).clusters
 
 
+def split_merged_persons(spark: SparkSession, base_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Link on cleaned fields, then take apart persons that were merged wrongly.
+
+    Replaces the table ``clusters`` by the persons after splitting."""
+    out = output_dir or tables_dir(spark)
+    r = records(spark, base_dir)
+    linked = run_linkage(r, output_dir=out, standardised=True)
+    return replace_table(split.split_merged(linkage_fields(r, standardised=True), linked.clusters, linked.predictions), f"{out}/clusters")
+
+
 def apply_and_link_delivery(table: DataFrame, delivery: DataFrame, output_dir: str | None = None) -> DataFrame:
     """Merge a delivery into the records table and link it to the persons of a run over
     ``table``, which keep their ids.  Replaces ``clusters`` as well as the records."""
