@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinlink.functions import standardise as std
-from kinlink.operators import blocking, compare, dashboard, model, quality, split, walkthrough
+from kinlink.operators import blocking, compare, dashboard, model, neighbours, quality, rule_choice, split, walkthrough
 from kinlink.plans.linkage import LINK_FIELDS, keep_model, link_delivery, link_records as run_linkage, linkage_fields
 from kinlink.session import checkpoint_dir, cut_lineage
 from kinlink.sources import feeds
@@ -272,6 +272,18 @@ def linkage_model_report(spark: SparkSession, base_dir: str, run_id: str = "run1
     return keep_model(spark, trained, run_id, f"{out}/models")
 
 
+def sorted_neighbourhood_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Pairs of records that stand close together in one of three sort orders."""
+    r = records(spark, base_dir)
+    return neighbours.sorted_neighbourhood(cut_lineage(std.standardise_records(r)), blocking.candidate_pairs(r))
+
+
+def choose_blocking_rules(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The blocking rules that catch most true matches with ten pairs a record."""
+    r = records(spark, base_dir)
+    return rule_choice.choose_blocking_rules(cut_lineage(std.standardise_records(r)), r)
+
+
 def blocking_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
     """True matches that each blocking rule finds, finds alone and misses."""
     return blocking.blocking_coverage(records(spark, base_dir))
