@@ -186,13 +186,25 @@ def records_by_subsidiary(linked: DataFrame) -> DataFrame:
                          "record_id", "amount", "match_probability")
 
 
+def _stats() -> list[Column]:
+    """Payroll subsidiaries (sorted), payroll count and mean confidence of some records."""
+    payroll = F.col("record_type") == "PAYROLL"
+    return [F.array_sort(F.collect_set(F.when(payroll, F.col("subsidiary")))).alias("subsidiaries"),
+            F.count(F.when(payroll, F.lit(1))).alias("record_count"),
+            F.avg("match_probability").alias("match_probability")]
+
+
 def cluster_stats(linked: DataFrame) -> DataFrame:
     """Payroll subsidiaries (sorted), payroll count and mean confidence per person."""
-    payroll = F.col("record_type") == "PAYROLL"
-    return linked.groupBy("master_person_id").agg(
-        F.array_sort(F.collect_set(F.when(payroll, F.col("subsidiary")))).alias("subsidiaries"),
-        F.count(F.when(payroll, F.lit(1))).alias("record_count"),
-        F.avg("match_probability").alias("match_probability"))
+    return linked.groupBy("master_person_id").agg(*_stats())
+
+
+def with_cluster_stats(persons: DataFrame, linked: DataFrame) -> DataFrame:
+    """``persons`` with their cluster stats, computed from the records of these persons only.
+
+    Rows must differ and have a master_person_id; a page of bounded size is best broadcast."""
+    records = linked.select("master_person_id", "record_type", "subsidiary", "match_probability")
+    return records.join(persons, "master_person_id").groupBy(*persons.columns).agg(*_stats())
 
 
 def provenance(linked: DataFrame) -> DataFrame:

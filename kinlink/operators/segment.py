@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kinlink.operators.dossier import TIER_LABELS, cluster_stats, tier_dimension, tier_of
+from kinlink.operators.dossier import TIER_LABELS, tier_dimension, tier_of, with_cluster_stats
 
 
 def segmentation(profiles: DataFrame) -> DataFrame:
@@ -48,7 +48,7 @@ def segment_members(profiles: DataFrame, linked: DataFrame, tier: str, limit: in
     tier_total = members.agg(F.count(F.lit(1)).alias("tier_total"))
     order = [F.col("net_wealth").desc(), F.col("master_person_id").asc()]
     top = members.orderBy(*order).limit(limit)
-    return (top.join(cluster_stats(linked), "master_person_id", "left")
+    return (with_cluster_stats(F.broadcast(top), linked)
             .crossJoin(tier_total)
             .withColumn("position", F.row_number().over(Window.orderBy(*order)))
             .select("position", "master_person_id", "name", "subsidiaries", "record_count",

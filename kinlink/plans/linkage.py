@@ -99,16 +99,17 @@ def resolve(pool: DataFrame, predictions: DataFrame, threshold: float = 0.75) ->
 
 
 def link_records(records: DataFrame, given_model: model.Model | None = None, threshold: float = 0.75,
-                 output_dir: str | None = None, standardised: bool = False) -> LinkageResult:
+                 output_dir: str | None = None, standardised: bool = False, weigh_frequency: bool | None = None) -> LinkageResult:
     """Link records to persons; optionally write clusters, predictions, model
     and run summary under ``output_dir`` (each replaced).
 
-    ``standardised`` links on cleaned fields and weighs surnames and postcodes by how
-    rare they are, so that differences in format cost no matches."""
+    ``standardised`` links on cleaned fields, so that differences in format cost no matches.
+    ``weigh_frequency`` weighs surnames and postcodes by how rare they are; unless it is
+    given, cleaned fields do and raw ones don't."""
     pool = cut_lineage(linkage_fields(records, standardised))
     trained = given_model or train_model(pool)
     with _stage("score"):
-        preds = cut_lineage(score_candidates(pool, trained, weigh_frequency=standardised))
+        preds = cut_lineage(score_candidates(pool, trained, weigh_frequency=standardised if weigh_frequency is None else weigh_frequency))
     with _stage("cluster"):
         clusters = cut_lineage(resolve(pool, preds, threshold))
     summary = linkage_summary(clusters)
