@@ -113,13 +113,13 @@ def master_person_ids(components: DataFrame) -> DataFrame:
                     F.format_string("MP%05d", F.col("_k")).alias("master_person_id")))
 
 
-def keep_person_ids(components: DataFrame, earlier: DataFrame, highest: int | None = None) -> DataFrame:
+def keep_person_ids(components: DataFrame, earlier: DataFrame, highest: int | None = None, lowest: bool = False) -> DataFrame:
     """Person ids for new clusters that carry on the ids of an earlier run.
 
     ``components`` has source_record_id and cluster_id, ``earlier`` source_record_id and
     master_person_id.  An earlier id goes to the cluster with most of its records (then to
     the one with the smallest record id).  A cluster that gets several keeps the one it has
-    most records of (then the lowest); the others retire.  Clusters without one are
+    most records of (then the lowest), or with ``lowest`` the lowest; the others retire.  Clusters without one are
     numbered on from the highest earlier id, or from ``highest`` if other ids exist.
     """
     before = earlier.select("source_record_id", F.col("master_person_id").alias("previous_person_id"))
@@ -129,7 +129,7 @@ def keep_person_ids(components: DataFrame, earlier: DataFrame, highest: int | No
               .agg(F.count(F.lit(1)).alias("n")))
     offers = shared.groupBy("previous_person_id").agg(F.min(F.struct((-F.col("n")).alias("most"), "cluster_id")).alias("to"))
     taken = offers.groupBy(F.col("to.cluster_id").alias("cluster_id")).agg(
-        F.min(F.struct("to.most", number.alias("number"), "previous_person_id")).getField("previous_person_id").alias("kept"))
+        F.min(F.struct(*([] if lowest else ["to.most"]), number.alias("number"), "previous_person_id")).getField("previous_person_id").alias("kept"))
     clusters = cut_lineage(joined.select("cluster_id").distinct().join(taken, "cluster_id", "left"))
     if highest is None:
         highest = before.agg(F.max(number)).first()[0] or 0
