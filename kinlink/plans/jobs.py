@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinlink.functions import standardise as std
-from kinlink.operators import blocking, compare, dashboard, model, neighbours, quality, rule_choice, split, walkthrough
+from kinlink.operators import blocking, compare, dashboard, identity, model, neighbours, phonetic, quality, rule_choice, split, walkthrough
 from kinlink.plans.linkage import LINK_FIELDS, keep_model, link_delivery, link_records as run_linkage, linkage_fields
 from kinlink.session import checkpoint_dir, cut_lineage
 from kinlink.sources import feeds
@@ -67,6 +67,12 @@ def store_wealth_profiles(records: DataFrame, clusters: DataFrame, output_dir: s
                          f"{output_dir or tables_dir(records.sparkSession)}/wealth_profiles")
 
 
+def store_master_contacts(records: DataFrame, clusters: DataFrame, nicknames: DataFrame, output_dir: str | None = None) -> DataFrame:
+    """Choose every person's most credible contact details and replace the table ``master_contacts``."""
+    return replace_table(identity.golden_identity(records, clusters, nicknames),
+                         f"{output_dir or tables_dir(records.sparkSession)}/master_contacts")
+
+
 def linkage_pool(spark: SparkSession, base_dir: str) -> DataFrame:
     """Identity columns linkage reads."""
     return feeds.linkage_pool(records(spark, base_dir))
@@ -278,6 +284,11 @@ def sorted_neighbourhood_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
     return neighbours.sorted_neighbourhood(cut_lineage(std.standardise_records(r)), blocking.candidate_pairs(r))
 
 
+def phonetic_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Pairs of records born on one day whose last names sound alike."""
+    return phonetic.phonetic_pairs(std.standardise_records(records(spark, base_dir)))
+
+
 def choose_blocking_rules(spark: SparkSession, base_dir: str) -> DataFrame:
     """The blocking rules that catch most true matches with ten pairs a record."""
     r = records(spark, base_dir)
