@@ -14,7 +14,8 @@ which loses a repeat:
    surroundings.  They are cut into blocks of ``BLOCK`` starts.  The text that all windows of
    a block share becomes one symbol between the few bytes before and after it.
 3. Blocks with the same shared text come together, and a suffix array of their short symbol
-   strings, built by linear grouping, shows which windows come twice.
+   strings, built by linear grouping, shows which windows come twice.  Where a passage stands
+   in so many surroundings that one task could not hold them, its few windows are counted.
 
 Null and empty texts, and texts shorter than ``length``, stay whole.  Rows that repeat both
 id and text are repeats of each other and lose the same bytes.
@@ -35,7 +36,7 @@ from kinlink.session import cut_lineage, discard
 
 #: Bytes whose hash makes an anchor, and window starts in a block.
 ANCHOR, BLOCK = 24, 8
-#: Symbols in one suffix array, unless blocks with one shared text are more.
+#: Symbols in one suffix array; the blocks of one shared text are never more than fit in it.
 ARRAY_SYMBOLS = 200_000
 
 
@@ -169,11 +170,26 @@ def repeated_windows(shared: Sequence[int], before: Sequence[bytes], after: Sequ
     return first, last
 
 
+def count_windows(strings: DataFrame) -> DataFrame:
+    """What ``repeated_windows`` finds, for groups of any size: (shared, before, after, begin, stop) of
+    strings with windows that come again.
+
+    A string has at most ``BLOCK`` windows, each of them known by its bytes on both sides of the
+    shared text, so equal ones are counted by an aggregation that no task holds whole."""
+    windows = strings.select("*", F.explode(F.expr(f"sequence(0, length(before) + length(after) + 1 - {BLOCK})")).alias("w")).selectExpr(
+        "*", "substring(before, w + 1) as left", f"substring(after, 1, {BLOCK - 1} - length(before) + w) as right")
+    again = windows.groupBy("shared", "left", "right").agg(F.sum("n").alias("times")).filter("times > 1").drop("times")
+    return (windows.join(again, ["shared", "left", "right"], "left_semi").groupBy("shared", "before", "after")
+            .agg(F.min("w").alias("begin"), F.max("w").alias("stop")))
+
+
 def search_blocks(blocks: DataFrame) -> DataFrame:
     """Runs (id, h, first, last) of windows in blocks that come twice."""
     strings = blocks.groupBy("shared", "before", "after").agg(F.count(F.lit(1)).alias("n"))
-    several = blocks.groupBy("shared").agg(F.count(F.lit(1)).alias("k")).filter("k > 1").select(F.col("shared").alias("_shared"))
-    live = strings.join(several, F.col("shared") == F.col("_shared"), "left_semi")
+    several = cut_lineage(blocks.groupBy(F.col("shared").alias("_shared")).agg(F.count(F.lit(1)).alias("k")).filter("k > 1"))
+    same_text = F.col("shared") == F.col("_shared")
+    large = F.col("k") > ARRAY_SYMBOLS // (2 * BLOCK)
+    live = strings.join(several.filter(~large), same_text, "left_semi")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def solve(rows: list[tuple]) -> pa.RecordBatch:
@@ -198,6 +214,8 @@ def search_blocks(blocks: DataFrame) -> DataFrame:
 
     solved = (live.select("shared", "before", "after", "n").repartition("shared").sortWithinPartitions("shared")
               .mapInArrow(run, "_shared long, _before binary, _after binary, begin int, stop int").filter("begin >= 0"))
+    if not several.filter(large).isEmpty():
+        solved = solved.union(count_windows(strings.join(several.filter(large), same_text, "left_semi")))
     return (blocks.join(solved, (F.col("shared") == F.col("_shared")) & (F.col("before") == F.col("_before")) & (F.col("after") == F.col("_after")))
             .select("id", "h", (F.col("start") + F.col("begin")).alias("first"), (F.col("start") + F.col("stop")).alias("last")))
 

@@ -37,7 +37,9 @@ def docs(spark, texts):
     return spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
 
 
-def test_repeated_strings(docs, texts):
+@pytest.mark.parametrize("symbols", [200_000, 40, 0])
+def test_repeated_strings(docs, texts, monkeypatch, symbols):
+    monkeypatch.setattr(suffix_dedup, "ARRAY_SYMBOLS", symbols)  # at 0, every group is large
     places, raw = defaultdict(list), [(t or "").encode() for t in texts]
     for k, text in enumerate(raw):
         for at in range(len(text) - 199):
