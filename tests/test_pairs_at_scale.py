@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 
 from kinlink.functions.similarity import jaro_winkler, jaro_winkler_arrow
-from kinlink.operators import blocking, compare, model
+from kinlink.operators import blocking, compare, model, neighbours
 
 PERSON = "source_record_id string, first_name string, last_name string, date_of_birth string, email string, phone string, address string, postcode string"
 
@@ -52,6 +52,14 @@ def test_frequencies_come_with_the_pairs(people):
     assert sorted(carried.collect()) == sorted(joined.collect())
 
 
+def test_neighbours_ask_the_rules(spark, people):
+    from pyspark.sql import functions as F
+    from kinlink.functions.standardise import standardise_records
+    std = standardise_records(people.withColumns({c: F.lit("x") for c in ("subsidiary", "record_type", "city")}))
+    asked = neighbours.sorted_neighbourhood(std, captured=people)
+    assert sorted(asked.collect()) == sorted(neighbours.sorted_neighbourhood(std, blocking.candidate_pairs(people)).collect())
+
+
 def test_jaro_winkler_of_arrow_strings():
     draw = random.Random(1)
     word = lambda letters, n: "".join(draw.choice(letters) for _ in range(draw.randint(0, n)))
