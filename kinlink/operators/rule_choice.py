@@ -8,23 +8,41 @@ itself is made on a small table.
 
 from __future__ import annotations
 
+from functools import reduce
 from itertools import combinations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kinlink.session import cut_lineage
+
 FIELDS = {"first_name": "first_name_std", "last_name": "last_name_std", "date_of_birth": "dob_date", "email": "email_std",
           "phone": "phone_std", "address": "address_std", "postcode": "postcode_std"}
 RULES = {"+".join(c): sum(1 << [*FIELDS].index(f) for f in c) for n in (1, 2, 3) for c in combinations(FIELDS, n)}
 
 
+def _pairs_with_field(records: DataFrame, field: str, others: list[str]) -> DataFrame:
+    """(rule, pairs) of every rule of ``field`` alone or with one or two of ``others``.
+
+    The records are dealt out by ``field`` once, and all these rules count their blocks there."""
+    rules = [[field, *more] for n in (0, 1, 2) for more in combinations(others, n)]
+    value = {f: F.col(FIELDS[f]).cast("string") for f in FIELDS}
+    none = F.lit(None).cast("string")
+    blocks = F.array(*[F.when(reduce(Column.__and__, [value[f].isNotNull() for f in rule]), F.struct(
+        F.lit("+".join(f for f in FIELDS if f in rule)).alias("rule"), *[c.alias(f"v{k}") for k, c in enumerate([*[value[f] for f in rule[1:]], none, none][:2])])) for rule in rules])
+    rows = records.filter(value[field].isNotNull())
+    if others:  # a field that stands alone may have few values, and is counted before it is dealt out
+        rows = rows.repartition(F.col(FIELDS[field]))
+    sizes = rows.select(F.col(FIELDS[field]).alias("value"), F.explode(blocks).alias("k")).filter("k is not null").groupBy("value", "k.rule", "k.v0", "k.v1").count()
+    return sizes.groupBy("rule").agg(F.expr("sum(count * (count - 1) div 2)").alias("pairs"))
+
+
 def pairs_of_rules(records: DataFrame) -> dict[str, int]:
     """Pairs of records with equal values, none null, in all fields of each rule."""
-    keys = F.array(*[F.struct(F.lit(name).alias("rule"), F.when(
-        F.expr(" and ".join(f"{FIELDS[f]} is not null" for f in name.split("+"))),
-        F.to_json(F.array(*[F.col(FIELDS[f]).cast("string") for f in name.split("+")]))).alias("key")) for name in RULES])
-    blocks = records.select(F.explode(keys).alias("k")).filter("k.key is not null").groupBy("k.rule", "k.key").count()
-    return {r["rule"]: int(r["pairs"]) for r in blocks.groupBy("rule").agg(F.expr("sum(count * (count - 1) div 2)").alias("pairs")).collect()}
+    # a rule is counted with the first of its fields in this order, in which values get commoner
+    order = ["email", "phone", "address", "postcode", "last_name", "date_of_birth", "first_name"]
+    counted = reduce(DataFrame.union, [_pairs_with_field(records, f, order[k + 1:]) for k, f in enumerate(order)])
+    return {r["rule"]: int(r["pairs"]) for r in counted.collect()}
 
 
 def agreements(records: DataFrame, person: str = "person_index") -> dict[int, int]:
@@ -63,6 +81,6 @@ def choose_blocking_rules(standardised: DataFrame, persons: DataFrame, pairs_a_r
     """The rules worth their pairs: position, rule, pairs, new_true_pairs, recall.
 
     ``standardised`` has the cleaned fields of each record, ``persons`` its true person_index."""
-    records = standardised.join(persons.select("source_record_id", "person_index"), "source_record_id")
+    records = cut_lineage(standardised.join(persons.select("source_record_id", "person_index"), "source_record_id"))
     chosen = choose(pairs_of_rules(records), agreements(records), pairs_a_record * records.count())
     return records.sparkSession.createDataFrame(chosen, "position int, rule string, pairs bigint, new_true_pairs bigint, recall double")
