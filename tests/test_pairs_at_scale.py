@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 
 from kinlink.functions.similarity import jaro_winkler, jaro_winkler_arrow
-from kinlink.operators import blocking, compare, model, neighbours
+from kinlink.operators import block_levels, blocking, compare, model, neighbours
 
 PERSON = "source_record_id string, first_name string, last_name string, date_of_birth string, email string, phone string, address string, postcode string"
 
@@ -67,3 +67,29 @@ def test_jaro_winkler_of_arrow_strings():
     b = [draw.choice([x, "".join(draw.sample(x, len(x))), word("abcdefgh", len(x) + 3)]) for x in a]
     got = jaro_winkler_arrow(pa.array([*a, None, "x"]), pa.array([*b, "x", None]))
     assert got[:-2].tolist() == [jaro_winkler(x, y) for x, y in zip(a, b)] and np.isnan(got[-2:]).all()
+
+
+@pytest.mark.parametrize("hot", [2000, 5])
+def test_pairs_made_where_they_are_compared(spark, people, monkeypatch, hot):
+    monkeypatch.setattr(blocking, "SALT_ROWS", hot)
+    monkeypatch.setattr(block_levels, "PIECE", 50)
+    monkeypatch.setattr(block_levels, "KEPT", 3)
+    # made-up values with letters beyond ASCII, very long ones, and e-mail addresses without a part
+    odd = [(f"x{k}", name, "Lee", "1980-01-02", mail, phone, home, " AB1\t1AA") for k, (name, mail, phone, home) in enumerate([
+        ("Zoë", "@x", "07" * 40, "é High Street"), ("Zoe", "@y", "07" * 40 + "1", "e High St"), ("Ann", "a", "0123 ", "9 Long Lane " * 9),
+        ("Annabel", "a@", "1230", "8 Long Lane " + "9 Long Lane " * 8), ("", "zoe.lee@example.com", None, "x" * 70), ("A" * 70, "zoe.leigh@example.com", "", "High Street 1"),
+        ("A" * 69 + "b", "leezoe@example.com", "0213", "1 Hihg Street")])]
+    rows = compare.comparison_pool(people.union(spark.createDataFrame(odd, PERSON)))
+    made = compare.comparison_vectors(blocking.candidate_pairs(rows, unmade=True), rows)
+    joined = compare.comparison_vectors(blocking.candidate_pairs(rows, carry=True), rows)
+    assert made.columns == joined.columns and sorted(made.collect()) == sorted(joined.collect())
+    counted = model.pattern_counts(compare.comparison_vectors(blocking.training_pairs(rows, unmade=True), rows, counted=True))
+    one_by_one = model.pattern_counts(compare.comparison_vectors(blocking.training_pairs(rows, carry=True), rows))
+    assert sorted(counted.collect()) == sorted(one_by_one.collect())
+
+
+def test_training_brings_back_only_counts(spark):
+    # made-up people born on one day, who make 44,850 pairs
+    born = spark.createDataFrame([(f"{k:03}", "Ann", f"{k}", "1980-01-02", None, None, None, None) for k in range(300)], PERSON)
+    counted = compare.comparison_vectors(blocking.training_pairs(compare.comparison_pool(born), unmade=True), born, counted=True).collect()
+    assert sum(r["pairs"] for r in counted) == 300 * 299 // 2 and len(counted) < 100
