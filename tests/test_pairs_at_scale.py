@@ -93,3 +93,32 @@ def test_training_brings_back_only_counts(spark):
     born = spark.createDataFrame([(f"{k:03}", "Ann", f"{k}", "1980-01-02", None, None, None, None) for k in range(300)], PERSON)
     counted = compare.comparison_vectors(blocking.training_pairs(compare.comparison_pool(born), unmade=True), born, counted=True).collect()
     assert sum(r["pairs"] for r in counted) == 300 * 299 // 2 and len(counted) < 100
+
+
+def test_blocks_are_sent_without_what_tasks_can_work_out(people):
+    made = compare.comparison_vectors(blocking.candidate_pairs(compare.comparison_pool(people), unmade=True), people)
+    plan = made._jdf.queryExecution().optimizedPlan().toString()
+    assert "_dob" in plan and "_dob_swapped" not in plan and "_pc" not in plan
+
+
+@pytest.mark.parametrize("buckets", [1, 2, 1 << 16])
+def test_large_blocks_are_found_in_any_number_of_buckets(people, monkeypatch, buckets):
+    monkeypatch.setattr(blocking, "SALT_ROWS", 5)
+    monkeypatch.setattr(blocking, "KEY_BUCKETS", buckets)
+    found = {(r["_rule"], r["_key"]): r["_s"] for r in blocking.heavy_keys(people, [["email"], ["last_name", "postcode"]]).collect()}
+    rows = people.collect()
+    keys = [(0, r["email"]) for r in rows if r["email"]] + [(1, f"{r['last_name']}\u0001{r['postcode']}") for r in rows if r["last_name"] and r["postcode"]]
+    assert found and found == {k: -(-keys.count(k) // 5) for k in set(keys) if keys.count(k) > 5}
+
+
+def test_records_for_linkage_leave_money_behind(spark, tmp_path):
+    from kinlink.plans.linkage import LINK_FIELDS
+    from kinlink.sources import feeds
+    # made-up versions of two records; the columns that are left out read as null
+    rows = "source_record_id string, email string, record_type string, extracted_at timestamp"
+    at = "timestamp '2026-01-0{} 00:00:00'".format
+    for name, values in (("payroll", f"('a', 'old@x', '', {at(1)}), ('a', 'new@x', '', {at(2)})"), ("product", f"('b', 'b@x', ' savings_account', {at(1)}), ('c', 'c@x', 'LOAN', {at(1)})")):
+        spark.sql(f"select * from values {values} as t(source_record_id, email, record_type, extracted_at)").to(spark.createDataFrame([], rows).schema).write.parquet(f"{tmp_path}/{name}_feed.parquet")
+    kept = feeds.load_records(spark, str(tmp_path), LINK_FIELDS)
+    assert kept.columns == LINK_FIELDS and sorted((r["source_record_id"], r["email"]) for r in kept.collect()) == [("a", "new@x"), ("b", "b@x")]
+    assert "annual_salary" not in kept._jdf.queryExecution().executedPlan().toString()
