@@ -122,3 +122,20 @@ def test_records_for_linkage_leave_money_behind(spark, tmp_path):
     kept = feeds.load_records(spark, str(tmp_path), LINK_FIELDS)
     assert kept.columns == LINK_FIELDS and sorted((r["source_record_id"], r["email"]) for r in kept.collect()) == [("a", "new@x"), ("b", "b@x")]
     assert "annual_salary" not in kept._jdf.queryExecution().executedPlan().toString()
+
+
+def test_records_meet_once_for_rules_that_share_a_key(spark, people):
+    from pyspark.sql import functions as F
+    # made-up people with every field, whom all six rules pair
+    whole = people.select("source_record_id", *[F.lit(c).alias(c) for c in people.columns[1:]])
+    sent = blocking.candidate_pairs(whole, unmade=True).in_blocks({"source_record_id": F.col("source_record_id")})
+    assert sent.count() == 4 * whole.count()
+
+
+def test_control_characters_stay_in_their_fields(spark):
+    # made-up values with the characters that stand between fields on their way
+    odd = ["a\u0001b", "a\u0002ab", "a\u0002\u0001b", "a", "\u0001"]
+    rows = compare.comparison_pool(spark.createDataFrame([(f"{k}", name, last, "1980-01-02", "e@x", None, last, "AB1") for k, (name, last) in enumerate(
+        (name, last) for name in odd for last in odd)], PERSON))
+    made = compare.comparison_vectors(blocking.candidate_pairs(rows, unmade=True), rows)
+    assert sorted(made.collect()) == sorted(compare.comparison_vectors(blocking.candidate_pairs(rows, carry=True), rows).collect())
