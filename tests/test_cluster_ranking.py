@@ -177,3 +177,13 @@ def test_threshold_sweep_equals_independent_runs(spark):
         correct = sum(k * (k - 1) // 2 for k in both.values())
         assert got[t].clusters == len(groups)
         assert got[t].predicted_pairs == predicted and got[t].correct_pairs == correct
+
+
+def test_finished_components_are_set_aside(spark, monkeypatch):
+    # 300 pairs and a chain of 20, of which only the chain takes several rounds
+    edges = [(f"p{k:03}", f"q{k:03}") for k in range(300)] + [(f"c{7 * k % 20:02}", f"c{7 * (k + 1) % 20:02}") for k in range(19)]
+    handled, star = [], cluster._small_star
+    monkeypatch.setattr(cluster, "_small_star", lambda d: handled.append(d.count()) or star(d))
+    labels = dict(map(tuple, cluster.component_labels(spark.createDataFrame(edges, "id_l string, id_r string")).collect()))
+    assert labels == {x: f"p{k:03}" for k in range(300) for x in (f"p{k:03}", f"q{k:03}")} | {f"c{k:02}": "c00" for k in range(20)}
+    assert handled and max(handled) < 100
