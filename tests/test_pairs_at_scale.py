@@ -139,3 +139,10 @@ def test_control_characters_stay_in_their_fields(spark):
         (name, last) for name in odd for last in odd)], PERSON))
     made = compare.comparison_vectors(blocking.candidate_pairs(rows, unmade=True), rows)
     assert sorted(made.collect()) == sorted(compare.comparison_vectors(blocking.candidate_pairs(rows, carry=True), rows).collect())
+
+
+def test_deterministic_pairs_are_counted_by_their_blocks(spark, people):
+    assert blocking.deterministic_pairs(people, unmade=True).count() == blocking.deterministic_pairs(people).count() > 0
+    # made-up people who share one address: five billion pairs, which nobody could make here
+    shared = spark.range(100_000).selectExpr("cast(id as string) source_record_id", "'all@x' email", "'1' phone", "cast(id as string) last_name", "'' date_of_birth", "'' postcode")
+    assert model.prior_estimate(shared, blocking.deterministic_pairs(shared, unmade=True)).first()["deterministic_pairs"] == 100_000 * 99_999 // 2
