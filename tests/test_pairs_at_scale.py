@@ -146,3 +146,12 @@ def test_deterministic_pairs_are_counted_by_their_blocks(spark, people):
     # made-up people who share one address: five billion pairs, which nobody could make here
     shared = spark.range(100_000).selectExpr("cast(id as string) source_record_id", "'all@x' email", "'1' phone", "cast(id as string) last_name", "'' date_of_birth", "'' postcode")
     assert model.prior_estimate(shared, blocking.deterministic_pairs(shared, unmade=True)).first()["deterministic_pairs"] == 100_000 * 99_999 // 2
+
+
+def test_only_ids_are_indexed_for_the_random_sample(people, monkeypatch):
+    from kinlink.operators import ranking
+    from kinlink.plans.linkage import train_model
+    indexed, index = [], ranking.row_index
+    monkeypatch.setattr(ranking, "row_index", lambda df, key: indexed.append(df.columns) or index(df, key))
+    train_model(people)
+    assert indexed == [["source_record_id"]]
